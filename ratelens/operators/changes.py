@@ -16,6 +16,44 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.columns import normalized_text
 
+# Reference SQL (DuckDB) for the feed operators, over views named after the tables.
+
+ORPHAN_CHANGES_SQL = """
+SELECT * FROM status_changes c
+WHERE NOT EXISTS (SELECT 1 FROM appointments a WHERE a.appointment_id = c.appointment_id)
+"""
+
+DEDUPE_CHANGES_SQL = """
+SELECT *, COUNT(*) AS deliveries FROM status_changes GROUP BY ALL
+"""
+
+UPSERT_STATUS_SQL = """
+WITH base AS (
+  SELECT appointment_id, outcome_status AS status, exported_at AS t, 0 AS pri, CAST(NULL AS BIGINT) AS change_id,
+         'export' AS source
+  FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY exported_at DESC) AS rn FROM appointments)
+  WHERE rn = 1),
+ch AS (SELECT DISTINCT appointment_id, status, changed_at AS t, 1 AS pri, change_id, source FROM status_changes
+       WHERE appointment_id IN (SELECT appointment_id FROM base)),
+o AS (SELECT * FROM base UNION ALL SELECT * FROM ch),
+r AS (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY t DESC, pri DESC, change_id DESC NULLS LAST)
+             AS rn FROM o)
+SELECT appointment_id, status AS current_status, t AS status_time, source AS status_source, change_id FROM r
+WHERE rn = 1
+"""
+
+TRANSITION_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT change_id, appointment_id, changed_at,
+                  CASE WHEN s IS NULL THEN 'unknown' WHEN s = 'canceled' THEN 'cancelled' ELSE s END AS st
+           FROM (SELECT *, lower(trim(status)) AS s FROM status_changes)),
+p AS (SELECT appointment_id, st AS from_status,
+             lead(st) OVER (PARTITION BY appointment_id ORDER BY changed_at, change_id) AS to_status,
+             lead(change_id) OVER (PARTITION BY appointment_id ORDER BY changed_at, change_id) AS nxt
+      FROM d)
+SELECT from_status, to_status, COUNT(*) AS transitions, COUNT(DISTINCT appointment_id) AS appointments
+FROM p WHERE nxt IS NOT NULL GROUP BY 1, 2
+"""
+
 EXPORT_SOURCE = "export"
 CURRENT_STATUS_COLUMNS = ["appointment_id", "current_status", "status_time", "status_source", "change_id"]
 _LONG_MIN = -(2 ** 63)

@@ -5,13 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.csv_line import BOM, is_header, parse_lines, strip_cr
+from ratelens.functions.csv_line import (BOM, INTEGER, ISO_DATE, LINE_PATTERN, NUMBER, is_header, parse_lines,
+                                        strip_cr)
 from ratelens.operators.quality import latest_versions
-from ratelens.schema import EXPORT_COLUMNS
+from ratelens.schema import EXPORT_COLUMNS, EXPORT_HEADER
 
 PARSED_COLUMNS = ["file_name", "line_no"] + EXPORT_COLUMNS
 
 
+def _unquote_sql(expr: str) -> str:
+    return f"""(CASE WHEN starts_with({expr}, '"') THEN replace(substr({expr}, 2, length({expr}) - 2), '""', '"')
+             ELSE {expr} END)"""
+
+
+# Reference SQL (DuckDB, RE2 regexes) for the line classification, over a view named export_lines.
+CLASSIFIED_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r\\z', '') AS t FROM export_lines),
+p AS (SELECT *, regexp_matches(t, '{LINE_PATTERN}') AS wf FROM l),
+f AS (SELECT *, {", ".join(f"CASE WHEN wf THEN {_unquote_sql(f"regexp_extract(t, '{LINE_PATTERN}', {i})")} END AS f{i}"
+                            for i in range(1, 8))} FROM p),
+x AS (SELECT file_name, line_no, line, t, wf,
+             CASE WHEN regexp_matches(f1, '{INTEGER}') THEN TRY_CAST(f1 AS BIGINT) END AS appointment_id,
+             nullif(f2, '') AS service_center, nullif(f3, '') AS appointment_type, nullif(f4, '') AS channel,
+             CASE WHEN regexp_matches(f5, '{ISO_DATE}') THEN TRY_CAST(f5 AS DATE) END AS scheduled_date,
+             CASE WHEN f6 <> '' THEN TRY_CAST(f6 AS DOUBLE) END AS technician_utilization_pct,
+             nullif(f7, '') AS outcome_status,
+             (f6 = '' OR (regexp_matches(f6, '{NUMBER}') AND TRY_CAST(f6 AS DOUBLE) IS NOT NULL)) AS util_ok
+      FROM f)
+SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN t = '' THEN 'empty'
+               WHEN wf AND appointment_id IS NOT NULL AND scheduled_date IS NOT NULL AND coalesce(util_ok, false)
+               THEN 'valid' ELSE 'invalid' END AS kind
+FROM x
+"""
+
+INGEST_SQL = f"""
+SELECT file_name, line_no, appointment_id, service_center, appointment_type, channel, scheduled_date,
+       technician_utilization_pct, outcome_status
+FROM ({CLASSIFIED_LINES_SQL}) WHERE kind = 'valid'
+"""
+
+EXPORT_FILE_QUALITY_SQL = f"""
+SELECT file_name, COUNT(*) AS lines,
+       coalesce(bool_or(line_no = 1 AND starts_with(t, chr(65279))), false) AS has_bom,
+       coalesce(bool_or(line_no = 1 AND regexp_replace(t, '^' || chr(65279), '') = '{EXPORT_HEADER}'), false)
+         AS header_ok,
+       CAST(count_if(kind = 'empty') AS BIGINT) AS empty_lines,
+       CAST(count_if(kind IN ('valid', 'invalid')) AS BIGINT) AS data_lines,
+       CAST(count_if(kind = 'valid') AS BIGINT) AS valid_lines,
+       CAST(count_if(kind = 'invalid') AS BIGINT) AS invalid_lines
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY 1
+"""
+
+MERGE_EXPORT_SQL = f"""
+WITH base AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY exported_at DESC) AS rn
+                             FROM appointments) WHERE rn = 1),
+ex AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY file_name DESC, line_no DESC)
+                                AS rn FROM ({INGEST_SQL})) WHERE rn = 1)
+SELECT coalesce(b.appointment_id, e.appointment_id) AS appointment_id, b.center_id,
+       CASE WHEN e.appointment_id IS NOT NULL THEN e.service_center ELSE b.service_center END AS service_center,
+       CASE WHEN e.appointment_id IS NOT NULL THEN e.appointment_type ELSE b.appointment_type END AS appointment_type,
+       CASE WHEN e.appointment_id IS NOT NULL THEN e.channel ELSE b.channel END AS channel,
+       CASE WHEN e.appointment_id IS NOT NULL THEN e.scheduled_date ELSE b.scheduled_date END AS scheduled_date,
+       CASE WHEN e.appointment_id IS NOT NULL THEN e.technician_utilization_pct
+            ELSE b.technician_utilization_pct END AS technician_utilization_pct,
+       CASE WHEN e.appointment_id IS NOT NULL THEN e.outcome_status ELSE b.outcome_status END AS outcome_status,
+       b.vehicle_id, e.appointment_id IS NOT NULL AS from_export
+FROM base b FULL OUTER JOIN ex e ON b.appointment_id = e.appointment_id
+"""
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its kind: 'header' (line 1), 'empty', 'valid' or 'invalid', and typed fields.
 

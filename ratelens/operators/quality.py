@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from ratelens.functions.sql_text import U, pct_even
 
 from ratelens.functions.columns import nan_to_null, normalized_text, round_half_even, utc_date
 from ratelens.schema import APPOINTMENTS, CHANNELS, STATUS_ALIASES, STATUSES
@@ -20,6 +21,105 @@ FACT_COLUMNS = [f.name for f in APPOINTMENTS.fields]
 CHECKS = ["center", "channel", "status", "type", "utilization"]
 
 
+# Reference SQL (DuckDB) for this module, over views named after the tables.
+
+_CHECKED_SQL = f"""
+SELECT a.*,
+    (c.center_id IS NULL) AS f_center,
+    (a.channel IS NULL OR lower(trim(a.channel)) NOT IN ('shop visit', 'mobile van', 'body shop')) AS f_channel,
+    (a.outcome_status IS NULL OR lower(trim(a.outcome_status)) NOT IN
+        ('completed', 'cancelled', 'canceled', 'rescheduled', 'no show', 'pending')) AS f_status,
+    (t.k IS NULL) AS f_type,
+    (NOT coalesce({U} >= 0 AND {U} <= 100, false)) AS f_utilization
+FROM appointments a
+LEFT JOIN (SELECT lower(trim(type_name)) AS k FROM appointment_types GROUP BY 1) t
+       ON lower(trim(a.appointment_type)) = t.k
+LEFT JOIN service_centers c ON a.center_id = c.center_id
+"""
+
+QUARANTINE_SQL = f"""
+WITH x AS (
+  SELECT appointment_id, exported_at,
+         list_filter([CASE WHEN f_center THEN 'center' END, CASE WHEN f_channel THEN 'channel' END,
+                      CASE WHEN f_status THEN 'status' END, CASE WHEN f_type THEN 'type' END,
+                      CASE WHEN f_utilization THEN 'utilization' END], lambda r: r IS NOT NULL) AS reasons
+  FROM ({_CHECKED_SQL}))
+SELECT * FROM x WHERE len(reasons) > 0
+"""
+
+VALIDATION_SQL = f"""
+WITH f AS ({_CHECKED_SQL}),
+tot AS (SELECT COUNT(*) AS n FROM appointments),
+d AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT * FROM appointments)),
+late AS (SELECT count_if(date_diff('day', scheduled_date, CAST(timezone('UTC', exported_at) AS DATE)) > 3) AS n
+         FROM appointments)
+SELECT 'center' AS "check", CAST(count_if(f_center) AS BIGINT) AS failing_rows FROM f
+UNION ALL SELECT 'channel', CAST(count_if(f_channel) AS BIGINT) FROM f
+UNION ALL SELECT 'status', CAST(count_if(f_status) AS BIGINT) FROM f
+UNION ALL SELECT 'type', CAST(count_if(f_type) AS BIGINT) FROM f
+UNION ALL SELECT 'utilization', CAST(count_if(f_utilization) AS BIGINT) FROM f
+UNION ALL SELECT 'repeated_row', (SELECT n FROM tot) - (SELECT n FROM d)
+UNION ALL SELECT 'late_export', CAST((SELECT n FROM late) AS BIGINT)
+"""
+VALIDATION_SQL = f"""
+SELECT v."check", v.failing_rows, (SELECT COUNT(*) FROM appointments) AS total_rows FROM ({VALIDATION_SQL}) v
+"""
+
+DEDUPE_SQL = """
+SELECT *, COUNT(*) AS copies FROM appointments GROUP BY ALL
+"""
+
+_FACT = ("appointment_id, center_id, service_center, appointment_type, channel, scheduled_date, "
+         "technician_utilization_pct, outcome_status, vehicle_id, booked_at, exported_at, notes")
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH v AS (SELECT appointment_id, COUNT(DISTINCT exported_at) AS versions FROM appointments GROUP BY 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY exported_at DESC) AS rn FROM appointments)
+SELECT {_FACT}, versions FROM l JOIN v USING (appointment_id) WHERE rn = 1
+"""
+
+CLEAN_UTILIZATION_SQL = f"""
+SELECT appointment_id, exported_at, technician_utilization_pct AS raw_utilization_pct,
+       round_even(CASE WHEN {U} < 0 THEN 0.0 WHEN {U} > 100 THEN 100.0 ELSE {U} END * 10, 0) / 10 AS utilization_pct,
+       coalesce({U} < 0 OR {U} > 100, false) AS was_clamped
+FROM appointments
+"""
+
+CONFORM_SQL = """
+WITH t AS (SELECT lower(trim(type_name)) AS k, min(type_name) AS type_std FROM appointment_types GROUP BY 1),
+cn AS (SELECT lower(trim(center_name)) AS k, min(center_name) AS nm FROM service_centers GROUP BY 1)
+SELECT a.appointment_id, a.exported_at, coalesce(sc.center_name, cn.nm) AS service_center_std,
+       t.type_std AS appointment_type_std,
+       CASE lower(trim(a.channel)) WHEN 'shop visit' THEN 'Shop Visit' WHEN 'mobile van' THEN 'Mobile Van'
+            WHEN 'body shop' THEN 'Body Shop' END AS channel_std,
+       CASE lower(trim(a.outcome_status)) WHEN 'completed' THEN 'Completed' WHEN 'cancelled' THEN 'Cancelled'
+            WHEN 'canceled' THEN 'Cancelled' WHEN 'rescheduled' THEN 'Rescheduled' WHEN 'no show' THEN 'No Show'
+            WHEN 'pending' THEN 'Pending' END AS status_std
+FROM appointments a
+LEFT JOIN service_centers sc ON a.center_id = sc.center_id
+LEFT JOIN cn ON lower(trim(a.service_center)) = cn.k
+LEFT JOIN t ON lower(trim(a.appointment_type)) = t.k
+"""
+
+CLEAN_RATE_BY_CENTER_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY exported_at DESC) AS rn FROM appointments),
+k AS (SELECT l.center_id, COUNT(*) AS n,
+             CAST(SUM(CASE WHEN lower(trim(outcome_status)) IN ('cancelled', 'canceled') THEN 1 ELSE 0 END) AS BIGINT)
+               AS n_cancelled
+      FROM l JOIN service_centers s ON l.center_id = s.center_id WHERE rn = 1 GROUP BY 1)
+SELECT k.center_id, s.center_name, n, n_cancelled, {pct_even('n_cancelled', 'n')} AS cancellation_rate_pct
+FROM k JOIN service_centers s ON k.center_id = s.center_id
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT center_id, COUNT(*) AS n, CAST(count_if(d > 3) AS BIGINT) AS late_n, count_if(d > 3) / COUNT(*) AS late_share,
+       CAST(max(d) AS INTEGER) AS max_lateness_days
+FROM (SELECT center_id, date_diff('day', scheduled_date, CAST(timezone('UTC', exported_at) AS DATE)) AS d
+      FROM appointments)
+GROUP BY 1
+"""
+
+
 def _literal_lookup(c: Column, mapping: dict[str, str]) -> Column:
     """Canonical value for normalized text ``c`` from a small fixed mapping, else null."""
     out = None

@@ -16,10 +16,97 @@ from pyspark.sql import functions as F
 from ratelens.functions.binning import bucket_order_right_closed, bucket_right_closed
 from ratelens.functions.columns import (col_of, is_cancelled, nan_to_null, outcome_flag,
                                         percent, rate_pct, round_half_even)
+from ratelens.functions.sql_text import BUCKET, BUCKET_ORDER, CANCEL01, U, pct, pct_even
 from ratelens.schema import BUCKET_LABELS
 
 RATE = "cancellation_rate_pct"
 
+# Reference SQL (DuckDB) for the reports of this module, over a view named appointments.
+
+RATE_BY_CENTER_SQL = f"""
+WITH g AS (SELECT service_center, COUNT(*) AS n, SUM({CANCEL01}) AS c FROM appointments
+           WHERE service_center IS NOT NULL GROUP BY service_center),
+r AS (SELECT service_center, n, {pct_even('c', 'n')} AS cancellation_rate_pct FROM g)
+SELECT service_center, n, cancellation_rate_pct,
+       row_number() OVER (ORDER BY cancellation_rate_pct DESC, service_center) = 1 AS is_worst
+FROM r ORDER BY cancellation_rate_pct DESC, service_center
+"""
+
+RATE_BY_CHANNEL_SQL = f"""
+WITH g AS (SELECT channel, COUNT(*) AS n, SUM({CANCEL01}) AS c FROM appointments
+           WHERE channel IS NOT NULL GROUP BY channel),
+r AS (SELECT channel, n, {pct_even('c', 'n')} AS cancellation_rate_pct FROM g)
+SELECT channel, n, cancellation_rate_pct,
+       row_number() OVER (ORDER BY cancellation_rate_pct DESC, channel) = 1 AS is_worst
+FROM r ORDER BY cancellation_rate_pct DESC, channel
+"""
+
+RATE_BY_TYPE_SQL = f"""
+SELECT appointment_type, COUNT(*) AS n, {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct
+FROM appointments WHERE appointment_type IS NOT NULL GROUP BY appointment_type
+ORDER BY cancellation_rate_pct DESC, appointment_type
+"""
+
+RATE_BY_BUCKET_SQL = f"""
+WITH g AS (SELECT {BUCKET} AS utilization_bucket, {BUCKET_ORDER} AS bucket_order, COUNT(*) AS n,
+                  SUM({CANCEL01}) AS c
+           FROM appointments WHERE {BUCKET} IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT utilization_bucket, bucket_order, n, {pct_even('c', 'n')} AS cancellation_rate_pct FROM g)
+SELECT utilization_bucket, bucket_order, n, cancellation_rate_pct,
+       row_number() OVER (ORDER BY cancellation_rate_pct DESC, bucket_order) = 1 AS is_worst
+FROM r ORDER BY bucket_order
+"""
+
+BUCKET_RATE_CHECK_SQL = f"""
+SELECT {BUCKET} || '%' AS utilization_bucket, {BUCKET_ORDER} AS bucket_order,
+       round_even(CAST(SUM({CANCEL01}) AS DOUBLE) / COUNT(*) * 1000, 0) / 1000 AS cancelled_fraction
+FROM appointments WHERE {BUCKET} IS NOT NULL GROUP BY 1, 2 ORDER BY 2
+"""
+
+KPI_SUMMARY_SQL = f"""
+SELECT COUNT(*) AS total_appointments, {pct(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct,
+       AVG({U}) AS avg_utilization_pct
+FROM appointments HAVING COUNT(*) > 0
+"""
+
+CHANNEL_MIX_SQL = f"""
+WITH g AS (SELECT channel, COUNT(*) AS count FROM appointments WHERE channel IS NOT NULL GROUP BY channel),
+s AS (SELECT channel, count, {pct_even('count', 'SUM(count) OVER ()')} AS pct FROM g)
+SELECT channel, count, pct, format('{{:,}} ({{:.1f}}%)', count, pct) AS label
+FROM s ORDER BY count DESC, channel
+"""
+
+CHANNEL_MIX_BY_CENTER_SQL = f"""
+WITH g AS (SELECT center_id, channel, COUNT(*) AS n FROM appointments
+           WHERE center_id IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2)
+SELECT center_id, channel, n, {pct_even('n', 'SUM(n) OVER (PARTITION BY center_id)')} AS share_pct FROM g
+"""
+
+RATE_CELLS_SQL = f"""
+SELECT appointment_type, {BUCKET} AS utilization_bucket, {BUCKET_ORDER} AS bucket_order, COUNT(*) AS n,
+       {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct
+FROM appointments WHERE appointment_type IS NOT NULL AND {BUCKET} IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DISTINCT_FILTER_VALUES_SQL = """
+SELECT DISTINCT 'service_center' AS dimension, service_center AS value FROM appointments WHERE service_center IS NOT NULL
+UNION SELECT DISTINCT 'appointment_type', appointment_type FROM appointments WHERE appointment_type IS NOT NULL
+UNION SELECT DISTINCT 'channel', channel FROM appointments WHERE channel IS NOT NULL
+ORDER BY dimension, value
+"""
+
+RESCHEDULED_RATE_BY_TYPE_SQL = f"""
+SELECT appointment_type, COUNT(*) AS n,
+       CAST(SUM(CASE WHEN outcome_status = 'Rescheduled' THEN 1 ELSE 0 END) AS BIGINT) AS n_match,
+       {pct_even("SUM(CASE WHEN outcome_status = 'Rescheduled' THEN 1 ELSE 0 END)", 'COUNT(*)')} AS match_rate_pct
+FROM appointments WHERE appointment_type IS NOT NULL GROUP BY appointment_type
+"""
+
+FILTER_SEGMENTS_SQL = """
+SELECT * FROM appointments
+WHERE service_center IS NOT NULL AND appointment_type IS NOT NULL AND channel IS NOT NULL
+"""
+
 
 def rate_by(df: DataFrame, keys: Sequence[str], flag: Column | None = None, *,
             drop_null_keys: bool = True, scale: int | None = 1, half_even: bool = True,

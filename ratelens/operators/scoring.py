@@ -6,6 +6,7 @@ from typing import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ratelens.functions.sql_text import BAND, CANCEL01, U, pct
 
 from ratelens.functions.binning import band_equal_width
 from ratelens.functions.columns import is_cancelled, percent
@@ -14,6 +15,22 @@ from ratelens.functions.workload_model import expected_cancel, model_probabiliti
 from ratelens.schema import CHANNEL_WEIGHTS
 
 
+# Reference SQL (DuckDB) for the deterministic parts of this module.
+
+SCORE_OUTCOME_RISK_SQL = f"""
+SELECT appointment_id, exported_at, 0.03 + 0.32 * x AS p_cancel, 0.05 + 0.15 * x AS p_reschedule,
+       1 - (0.03 + 0.32 * x) - (0.05 + 0.15 * x) AS p_complete
+FROM (SELECT *, CASE WHEN {U} < 0 THEN 0.0 WHEN {U} > 100 THEN 100.0 ELSE {U} END / 100 AS x FROM appointments)
+"""
+
+CALIBRATION_SQL = f"""
+SELECT band, n, e AS expected_cancel_pct, ob AS observed_cancel_pct, ob - e AS gap_pct
+FROM (SELECT {BAND} AS band, COUNT(*) AS n, AVG(0.03 + 0.32 * {U} / 100) * 100 AS e,
+             {pct(f'SUM({CANCEL01})', 'COUNT(*)')} AS ob
+      FROM appointments WHERE {BAND} IS NOT NULL GROUP BY 1)
+"""
+
+
 def score_outcome_risk(df: DataFrame) -> DataFrame:
     """Model probabilities of cancel, reschedule and completion per row."""
     p = model_probabilities()

@@ -4,12 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from ratelens.functions.sql_text import BUCKET, BUCKET_ORDER, CANCEL01, pct_even
 
 from ratelens.functions.binning import bucket_order_right_closed, bucket_right_closed
 from ratelens.functions.columns import is_cancelled, rate_pct, share
 from ratelens.schema import MIN_CELL_N
 
 
+# Reference SQL (DuckDB) for this module, over views named after the tables.
+
+CENTER_REGION_SQL = f"""
+SELECT s.region, s.country, COUNT(*) AS n, COUNT(DISTINCT a.center_id) AS centers,
+       {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct
+FROM appointments a JOIN service_centers s ON a.center_id = s.center_id GROUP BY 1, 2
+"""
+
+TOP_RISK_CELLS_SQL = f"""
+WITH c AS (SELECT center_id, appointment_type, {BUCKET} AS utilization_bucket, {BUCKET_ORDER} AS o, COUNT(*) AS n,
+                  {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS r
+           FROM appointments WHERE center_id IS NOT NULL AND appointment_type IS NOT NULL AND {BUCKET} IS NOT NULL
+           GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 30),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY center_id ORDER BY r DESC, appointment_type, o) AS INTEGER)
+             AS rank FROM c)
+SELECT center_id, rank, appointment_type, utilization_bucket, n, r AS cancellation_rate_pct FROM k WHERE rank <= 3
+"""
+
+SEGMENT_LIFT_SQL = f"""
+WITH o AS (SELECT CAST(SUM({CANCEL01}) AS DOUBLE) / COUNT(*) AS overall FROM appointments),
+g AS (SELECT service_center, appointment_type, COUNT(*) AS n, CAST(SUM({CANCEL01}) AS DOUBLE) / COUNT(*) AS rate
+      FROM appointments WHERE service_center IS NOT NULL AND appointment_type IS NOT NULL GROUP BY 1, 2)
+SELECT service_center, appointment_type, n, rate, CASE WHEN overall <> 0 THEN rate / overall END AS lift,
+       n >= 30 AS reliable
+FROM g, o
+"""
+
+
 def center_region_rates(df: DataFrame, centers: DataFrame) -> DataFrame:
     """Rate per (region, country) of the catalogue; unknown or null center_id rows dropped.
 

@@ -11,10 +11,53 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ratelens.functions.sql_text import CANCEL01, U, pct, pct_even
 
 from ratelens.functions.columns import is_cancelled, nan_to_null, percent, rate_pct
 
 
+# Reference SQL (DuckDB) for this module, over a view named appointments.
+
+DAILY_RATE_SQL = f"""
+SELECT center_id, scheduled_date, COUNT(*) AS n, CAST(SUM({CANCEL01}) AS BIGINT) AS n_cancelled,
+       {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct
+FROM appointments GROUP BY 1, 2
+"""
+
+ROLLING_7DAY_SQL = f"""
+WITH d AS (SELECT center_id, scheduled_date, COUNT(*) AS n, SUM({CANCEL01}) AS c FROM appointments
+           WHERE center_id IS NOT NULL GROUP BY 1, 2)
+SELECT a.center_id, a.scheduled_date, CAST(SUM(b.n) AS BIGINT) AS n_7d, CAST(SUM(b.c) AS BIGINT) AS cancelled_7d,
+       {pct('SUM(b.c)', 'SUM(b.n)')} AS rate_7d_pct
+FROM d a JOIN d b ON a.center_id = b.center_id AND b.scheduled_date BETWEEN a.scheduled_date - 6 AND a.scheduled_date
+GROUP BY 1, 2
+"""
+
+TRAILING_WINDOW_SQL = f"""
+SELECT service_center, COUNT(*) AS n, {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct,
+       DATE '2026-03-02' AS window_start, DATE '2026-05-30' AS window_end
+FROM appointments
+WHERE scheduled_date BETWEEN DATE '2026-03-02' AND DATE '2026-05-30' AND service_center IS NOT NULL
+GROUP BY 1
+"""
+
+CENTER_DAY_UTILIZATION_SQL = f"""
+SELECT center_id, scheduled_date, COUNT(*) AS n, COUNT({U}) AS measured, AVG({U}) AS avg_utilization_pct,
+       MIN({U}) AS min_utilization_pct, MAX({U}) AS max_utilization_pct,
+       CASE WHEN COUNT({U}) > 0 THEN CAST(count_if({U} > 80) AS BIGINT) END AS n_above_80
+FROM appointments WHERE center_id IS NOT NULL GROUP BY 1, 2
+"""
+
+HIGH_WORKLOAD_SQL = f"""
+SELECT center_id, COUNT(*) AS n, CAST(count_if({U} > 80) AS BIGINT) AS n_high,
+       CAST(count_if({U} <= 80) AS BIGINT) AS n_rest, count_if({U} > 80) / COUNT(*) AS high_share,
+       {pct(f"count_if({U} > 80 AND outcome_status = 'Cancelled')", f'nullif(count_if({U} > 80), 0)')} AS rate_high_pct,
+       {pct(f"count_if({U} <= 80 AND outcome_status = 'Cancelled')", f'nullif(count_if({U} <= 80), 0)')}
+         AS rate_rest_pct
+FROM appointments WHERE center_id IS NOT NULL GROUP BY 1
+"""
+
+
 def daily_rate(df: DataFrame, key: str = "center_id", day: str = "scheduled_date") -> DataFrame:
     """Rows, cancelled rows and rounded rate per (key, day); a null key is its own group."""
     g = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("n"), F.count_if(is_cancelled()).alias("n_cancelled"))
@@ -57,14 +100,19 @@ def window_rates(df: DataFrame, as_of: dt.date | str = "2026-05-30", days: int =
 
 
 def center_day_utilization(df: DataFrame, threshold: float = 80.0) -> DataFrame:
-    """Utilization mean, extremes and count above ``threshold`` per (center, day); NaN ignored."""
+    """Utilization mean, extremes and count above ``threshold`` per (center, day); NaN ignored.
+
+    With no measured value on a day, every statistic, the count above the
+    threshold included, is null.
+    """
     u = nan_to_null("technician_utilization_pct")
     g = (df.where(F.col("center_id").isNotNull()).select("center_id", "scheduled_date", u.alias("u"))
          .groupBy("center_id", "scheduled_date")
          .agg(F.count(F.lit(1)).alias("n"), F.count("u").alias("measured"),
               F.avg("u").alias("avg_utilization_pct"), F.min("u").alias("min_utilization_pct"),
-              F.max("u").alias("max_utilization_pct"), F.count_if(F.col("u") > threshold).alias("n_above_80")))
-    return g.orderBy("center_id", "scheduled_date")
+              F.max("u").alias("max_utilization_pct"), F.count_if(F.col("u") > threshold).alias("__above")))
+    above = F.when(F.col("measured") > 0, F.col("__above")).alias("n_above_80")
+    return g.select(*[c for c in g.columns if c != "__above"], above).orderBy("center_id", "scheduled_date")
 
 
 def high_workload_exposure(df: DataFrame, threshold: float = 80.0) -> DataFrame:

@@ -14,6 +14,24 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.binning import band_equal_width, bucket_right_closed, label_order
 from ratelens.functions.columns import is_cancelled, nan_to_null, rate_pct
+from ratelens.functions.sql_text import BAND, BUCKET, CANCEL01, U, pct_even
+
+# Reference SQL (DuckDB) for the cube and the multi-level roll-up, over a view named appointments.
+SEGMENT_CUBE_SQL = f"""
+SELECT service_center, appointment_type, channel, {BUCKET} AS utilization_bucket, {BAND} AS band,
+       COUNT(*) AS n, CAST(SUM({CANCEL01}) AS BIGINT) AS n_cancelled, SUM({U}) AS util_sum, COUNT({U}) AS util_count
+FROM appointments GROUP BY 1, 2, 3, 4, 5
+"""
+
+SEGMENT_ROLLUP_SQL = f"""
+SELECT CASE GROUPING(service_center, appointment_type, channel)
+            WHEN 7 THEN 'all' WHEN 3 THEN 'center' WHEN 5 THEN 'type' WHEN 6 THEN 'channel'
+            WHEN 1 THEN 'center_type' END AS level,
+       service_center, appointment_type, channel, COUNT(*) AS n,
+       {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct
+FROM appointments
+GROUP BY GROUPING SETS ((), (service_center), (appointment_type), (channel), (service_center, appointment_type))
+"""
 
 CUBE_KEYS = ["service_center", "appointment_type", "channel", "utilization_bucket", "band"]
 CUBE_COLUMNS = CUBE_KEYS + ["n", "n_cancelled", "util_sum", "util_count"]

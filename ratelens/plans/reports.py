@@ -18,10 +18,91 @@ from ratelens.functions.binning import band_label, band_high, band_low, label_or
 from ratelens.functions.columns import percent, rate_pct, round_half_even
 from ratelens.operators.filters import filter_segments, severity
 from ratelens.plans.cube import cells_from_cube, segment_cube
+from ratelens.functions.sql_text import BAND, BUCKET, BUCKET_ORDER, CANCEL01, U, pct, pct_even
 from ratelens.schema import MIN_BUCKET_N, MIN_CELL_N
 
 RATE = "cancellation_rate_pct"
 
+# Reference SQL (DuckDB) for the sections with a fixed result, over a view named appointments.
+
+_CELLS_SQL = f"""
+SELECT appointment_type, {BUCKET} AS utilization_bucket, {BUCKET_ORDER} AS o, COUNT(*) AS n,
+       {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS r
+FROM appointments WHERE appointment_type IS NOT NULL AND {BUCKET} IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+HIGHEST_RISK_CELL_SQL = f"""
+WITH c AS ({_CELLS_SQL})
+SELECT appointment_type, utilization_bucket, n, r AS cancellation_rate_pct, n >= 30 AS reliable
+FROM c ORDER BY (n >= 30) DESC, r DESC, appointment_type, o LIMIT 1
+"""
+
+_WORKLOAD_SQL = f"""
+WITH b AS (SELECT {BUCKET} AS bucket, {BUCKET_ORDER} AS o, COUNT(*) AS n, {pct(f'SUM({CANCEL01})', 'COUNT(*)')} AS r
+           FROM appointments WHERE {BUCKET} IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT count(*) FILTER (WHERE n >= 100) AS nrel, count(*) AS nb,
+             arg_min(bucket, o) FILTER (WHERE n >= 100) AS lb_rel, arg_min(r, o) FILTER (WHERE n >= 100) AS lr_rel,
+             arg_max(bucket, o) FILTER (WHERE n >= 100) AS hb_rel, arg_max(r, o) FILTER (WHERE n >= 100) AS hr_rel,
+             arg_min(bucket, o) AS lb, arg_min(r, o) AS lr, arg_max(bucket, o) AS hb, arg_max(r, o) AS hr FROM b),
+w AS (SELECT CASE WHEN nrel >= 2 THEN lb_rel ELSE lb END AS low_bucket,
+             CASE WHEN nrel >= 2 THEN hb_rel ELSE hb END AS high_bucket,
+             CASE WHEN nrel >= 2 THEN lr_rel ELSE lr END AS low_rate_pct,
+             CASE WHEN nrel >= 2 THEN hr_rel ELSE hr END AS high_rate_pct,
+             nrel < 2 AS used_fallback FROM a WHERE nb > 0)
+"""
+
+WORKLOAD_EFFECT_SQL = _WORKLOAD_SQL + """
+SELECT low_bucket, high_bucket, low_rate_pct, high_rate_pct, high_rate_pct > low_rate_pct AS rises, used_fallback
+FROM w
+"""
+
+RATE_TREND_SQL = f"""
+WITH b AS (SELECT {BAND} AS band, COUNT(*) AS n, SUM({CANCEL01}) AS c FROM appointments
+           WHERE {BAND} IS NOT NULL GROUP BY 1),
+m AS (SELECT *, COUNT(*) OVER () AS pts, MAX(band) OVER () AS last FROM b WHERE n >= 30)
+SELECT CAST((band - 1) * 10 AS BIGINT) || '-' || CAST(band * 10 AS BIGINT) || '%' AS band_label,
+       (band - 1) * 10.0 AS low, band * 10.0 AS high, ((band - 1) * 10.0 + band * 10.0) / 2 AS midpoint, n,
+       {pct_even('c', 'n')} AS cancellation_rate_pct, band = last AS is_endpoint
+FROM m WHERE pts >= 2 ORDER BY midpoint
+"""
+
+KPI_REPORT_SQL = f"""
+WITH t AS (SELECT COUNT(*) AS total, {pct(f'SUM({CANCEL01})', 'COUNT(*)')} AS rate, AVG({U}) AS au FROM appointments),
+c AS ({_CELLS_SQL}),
+top AS (SELECT appointment_type, utilization_bucket, r FROM c ORDER BY (n >= 30) DESC, r DESC, appointment_type, o LIMIT 1)
+SELECT total AS total_appointments, rate AS cancellation_rate_pct,
+       CASE WHEN rate < 20 THEN 'Low risk' WHEN rate <= 25 THEN 'Watch' ELSE 'High risk' END AS severity,
+       au AS avg_utilization_pct, top.appointment_type AS top_type, top.utilization_bucket AS top_bucket,
+       top.r AS top_rate_pct
+FROM t LEFT JOIN top ON true WHERE total > 0
+"""
+
+ANNOTATED_CELLS_SQL = f"""
+WITH c AS ({_CELLS_SQL}),
+k AS (SELECT *, row_number() OVER (ORDER BY (n >= 30) DESC, r DESC, appointment_type, o) = 1 AS is_peak,
+             greatest(1.0, MAX(r) OVER ()) AS sc FROM c)
+SELECT appointment_type, utilization_bucket, n, r AS cancellation_rate_pct, is_peak, r / sc AS intensity,
+       format('{{:.1f}}', r) || '% cancelled (' || CAST(n AS VARCHAR) || ' appointments)'
+       || CASE WHEN is_peak THEN ' (highest in the dataset)' ELSE '' END AS note
+FROM k
+"""
+
+BEST_AND_WORST_CHANNEL_SQL = f"""
+WITH g AS (SELECT channel, {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS r FROM appointments
+           WHERE channel IS NOT NULL GROUP BY 1),
+w AS (SELECT channel, r FROM g ORDER BY r DESC, channel LIMIT 1),
+b AS (SELECT channel, r FROM g ORDER BY r ASC, channel DESC LIMIT 1)
+SELECT w.channel AS worst_channel, w.r AS worst_rate_pct, b.channel AS best_channel, b.r AS best_rate_pct
+FROM w JOIN b ON true
+"""
+
+SEVERITY_BY_CENTER_SQL = f"""
+SELECT service_center, COUNT(*) AS n, {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct,
+       CASE WHEN {pct(f'SUM({CANCEL01})', 'COUNT(*)')} < 20 THEN 'Low risk'
+            WHEN {pct(f'SUM({CANCEL01})', 'COUNT(*)')} <= 25 THEN 'Watch' ELSE 'High risk' END AS severity
+FROM appointments WHERE service_center IS NOT NULL GROUP BY 1
+"""
+
 _LEVEL_DIMS = ["appointment_type", "utilization_bucket", "channel", "band"]
 _LEVEL_SETS = {
     "cell": ["appointment_type", "utilization_bucket"],

@@ -40,6 +40,12 @@ ORDER BY n DESC, channel, outcome_status
 """
 
 
+# The same statements run unchanged in DuckDB, whose ROUND also rounds halves away from zero.
+RATE_BY_CENTER_REFERENCE_SQL = RATE_BY_CENTER_SQL.format(table="appointments")
+RATE_BY_BUCKET_REFERENCE_SQL = RATE_BY_BUCKET_SQL.format(table="appointments")
+CHANNEL_STATUS_REFERENCE_SQL = CHANNEL_STATUS_SQL.format(table="appointments")
+
+
 def sql_rate_by_center(spark: SparkSession, table: str = "appointments") -> DataFrame:
     return spark.sql(RATE_BY_CENTER_SQL.format(table=table))
 

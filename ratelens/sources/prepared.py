@@ -15,9 +15,21 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.binning import band_equal_width, bucket_left_closed, bucket_right_closed
 from ratelens.functions.columns import is_cancelled, nan_to_null
+from ratelens.functions.sql_text import BAND, BUCKET, U
 from ratelens.schema import APPOINTMENTS, EXPORT_COLUMNS
 
 
+# Reference SQL (DuckDB) for the prepared rows, over a view named appointments.
+PREPARED_SQL = f"""
+SELECT appointment_id, service_center, appointment_type, channel, scheduled_date, {U} AS technician_utilization_pct,
+       outcome_status, outcome_status IS NOT DISTINCT FROM 'Cancelled' AS is_cancelled, {BUCKET} AS bucket_right,
+       CASE WHEN technician_utilization_pct < 40 THEN '0-40' WHEN technician_utilization_pct < 60 THEN '40-60'
+            WHEN technician_utilization_pct < 80 THEN '60-80' ELSE '80-100' END AS bucket_left,
+       {BAND} AS band
+FROM appointments
+"""
+
+
 def prepare(df: DataFrame) -> DataFrame:
     """Seven export columns with NaN utilization as null, plus flag, both bucketings and band."""
     u = nan_to_null("technician_utilization_pct")

@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.schema import EXPORT_SCHEMA, TABLE_SCHEMAS
 
 
+# Reference SQL (DuckDB): the loaded row count and the seven-column export layout.
+ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM appointments"
+EXPORT_LAYOUT_SQL = """
+SELECT appointment_id, service_center, appointment_type, channel, scheduled_date, technician_utilization_pct,
+       outcome_status
+FROM appointments
+"""
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -37,6 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema=EXPORT_SCHEMA) -> DataFrame:
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
@@ -46,7 +57,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Writes a headered CSV folder, replacing earlier output.
 
     Fields with a comma, quote or line break are quoted with inner quotes
-    doubled; null is an empty field.
+    doubled; null is an empty field. Surrounding spaces are written as they are.
     """
     (df.write.mode("overwrite")
      .option("header", True)
@@ -54,6 +65,8 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("escape", '"')
      .option("nullValue", "")
      .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 
