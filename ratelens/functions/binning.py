@@ -92,6 +92,6 @@ def band_high(band: str | Column, lo: float = BAND_LOW, width: float = BAND_WIDT
 
 
 def band_label(band: str | Column, lo: float = BAND_LOW, width: float = BAND_WIDTH) -> Column:
-    """Display label such as '30-40%'."""
-    return F.format_string("%d-%d%%", band_low(band, lo, width).cast("long"),
-                           band_high(band, lo, width).cast("long"))
+    """Display label such as '30-40%'; null for a null band."""
+    text = F.format_string("%d-%d%%", band_low(band, lo, width).cast("long"), band_high(band, lo, width).cast("long"))
+    return F.when(col_of(band).isNotNull(), text)
