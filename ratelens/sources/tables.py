@@ -39,13 +39,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema=EXPORT_SCHEMA) -> DataFrame:
     """Scans a headered CSV folder with quoted fields and doubled inner quotes.
 
-    ``multiLine`` lets quoted fields hold line breaks; empty fields are null.
+    ``multiLine`` lets quoted fields hold line breaks. An unquoted empty field is
+    null and a quoted empty field ``""`` is an empty string: the parser hands
+    unquoted empties over as the null marker and quoted ones as the empty value,
+    so the null marker is set to a control character that text never holds.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", True)
+            .option("nullValue", "\u0001")
+            .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
