@@ -15,26 +15,26 @@ from ratelens.sources.tables import read_csv, read_table, replace_table, table_p
 APPOINTMENTS_TABLE = "spark_catalog.default.appointments"
 
 
-def write_ingest(spark: SparkSession, lines: DataFrame, curated_dir: str, quarantine_dir: str) -> dict[str, DataFrame]:
-    """Classifies lines once into a staged folder, then publishes curated rows and quarantined lines.
+def write_ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Classifies every line once and writes it in one pass, partitioned by its kind.
 
-    Returns the curated rows, the quarantined lines and a one-row count report.
+    ``<output_dir>/kind=valid`` is the curated table of typed rows and
+    ``<output_dir>/kind=invalid`` the quarantine folder, whose rows keep
+    file_name, line_no and the raw line. Returns both, read back with partition
+    pruning, and a one-row count report.
     """
-    staged_dir = curated_dir.rstrip("/") + "_staged"
     c = exports.classify_lines(lines).where(F.col("kind").isin("valid", "invalid"))
-    c.write.mode("overwrite").partitionBy("kind").parquet(staged_dir)
-    back = spark.read.schema(c.schema).parquet(staged_dir)
-    curated = save_parquet(exports.parsed_rows(back), curated_dir)
-    bad = save_parquet(exports.invalid_lines(back), quarantine_dir)
+    c.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
+    back = spark.read.schema(c.schema).parquet(output_dir)
+    curated = exports.parsed_rows(back)
+    bad = exports.invalid_lines(back)
     counts = back.groupBy().agg(F.count_if(F.col("kind") == "valid").alias("valid_lines"),
                                 F.count_if(F.col("kind") == "invalid").alias("invalid_lines"))
     return {"curated": curated, "quarantine": bad, "counts": counts}
 
 
 def ingest_export_csv(spark, tables_dir):
-    out = write_ingest(spark, read_table(spark, tables_dir, "export_lines"),
-                       job_path(spark, "ingest", "curated_appointments"),
-                       job_path(spark, "ingest", "quarantined_lines"))
+    out = write_ingest(spark, read_table(spark, tables_dir, "export_lines"), job_path(spark, "ingest", "lines"))
     return out["curated"]
 
 
@@ -49,8 +49,7 @@ def merge_export_lines(spark, tables_dir):
     same table.
     """
     lines = read_table(spark, tables_dir, "export_lines")
-    ingest = write_ingest(spark, lines, job_path(spark, "merge", "export_rows"),
-                          job_path(spark, "merge", "quarantined_lines"))
+    ingest = write_ingest(spark, lines, job_path(spark, "merge", "lines"))
     merged = exports.merge_export_rows(read_table(spark, tables_dir, "appointments"), ingest["curated"])
     return save_parquet(merged, job_path(spark, "merge", "current_appointments"))
 
