@@ -24,10 +24,28 @@ from pyspark.sql import functions as F
 from ratelens.functions.columns import is_cancelled, is_cancelled_loose, rate_pct, utc_date
 from ratelens.operators import changes, exports
 from ratelens.plans.cube import CUBE_KEYS, segment_cube
+from ratelens.functions.sql_text import CANCEL01, pct_even
 from ratelens.schema import APPOINTMENTS, EXPORT_LINES, STATUS_CHANGES
 from ratelens.streaming.common import latest_version, read_stream, run_available, version_dir
 
 
+# Reference SQL (DuckDB) for the final tables of the two counting streams.
+RUNNING_RATES_SQL = f"""
+SELECT service_center, COUNT(*) AS n, CAST(SUM({CANCEL01}) AS BIGINT) AS n_cancelled,
+       {pct_even(f'SUM({CANCEL01})', 'COUNT(*)')} AS cancellation_rate_pct
+FROM appointments WHERE service_center IS NOT NULL GROUP BY 1
+"""
+
+DAILY_CANCELLATIONS_SQL = """
+WITH d AS (SELECT DISTINCT change_id, changed_at, received_at FROM status_changes
+           WHERE lower(trim(status)) IN ('cancelled', 'canceled'))
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS change_date,
+       CAST(count_if(received_at <= changed_at + INTERVAL 7 DAY) AS BIGINT) AS cancellations,
+       CAST(count_if(received_at > changed_at + INTERVAL 7 DAY) AS BIGINT) AS late_dropped
+FROM d GROUP BY 1
+"""
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes one batch as partition ``batch=<id>``; a replay of the batch replaces only it."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
