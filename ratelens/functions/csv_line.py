@@ -42,8 +42,9 @@ def is_header(line: str | Column) -> Column:
 
 
 def _unquote(raw: Column) -> Column:
+    """Text of a well-formed field: outer quotes removed and doubled quotes halved (no regex)."""
     quoted = raw.startswith('"')
-    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(raw)
 
 
