@@ -128,7 +128,10 @@ def severity_by_center(spark, tables_dir):
 
 
 def dashboard_report(spark, tables_dir, selection=None):
-    return reports.dashboard_report(_appointments(spark, tables_dir), selection)
+    """Writes the selection's segment cube once, then builds every dashboard section from it."""
+    sel = filters.filter_segments(_appointments(spark, tables_dir), selection or {})
+    cube = save_parquet(cube_plan.segment_cube(sel), job_path(spark, "dashboard", "cube"))
+    return reports.dashboard_report(sel, cube=cube)
 
 
 def segment_cube(spark, tables_dir):

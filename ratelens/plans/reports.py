@@ -394,17 +394,20 @@ def _ranked_from_cube(cube: DataFrame, key: str) -> DataFrame:
     return agg.withColumn("is_worst", F.row_number().over(Window.orderBy(F.desc(RATE), F.asc(key))) == 1)
 
 
-def dashboard_report(df: DataFrame, selection: Mapping[str, Sequence[str] | None] | None = None) -> DataFrame:
+def dashboard_report(df: DataFrame, selection: Mapping[str, Sequence[str] | None] | None = None,
+                     cube: DataFrame | None = None) -> DataFrame:
     """The whole selection-driven report as one long frame of sections.
 
-    The selection filters the fact rows, which are then aggregated once into the
-    segment cube; every section below rolls up from that cube, and Spark reuses
-    the cube's shuffle across the sections of the union. An empty selection gives
-    no rows. Sections: kpi, finding, center, channel, channel_mix, bucket,
-    trend, cell, insight.
+    The selection filters the fact rows, which are aggregated once into the
+    segment cube; every section rolls up from that cube. Sections prune the cube
+    differently, so Spark would not share one plan among them: pass ``cube``
+    already written (as the dashboard job does), or the cube of the selection is
+    persisted here. An empty selection gives no rows. Sections: kpi, finding,
+    center, channel, channel_mix, bucket, trend, cell, insight.
     """
-    sel = filter_segments(df, selection or {})
-    cube = segment_cube(sel)
+    if cube is None:
+        from pyspark import StorageLevel
+        cube = segment_cube(filter_segments(df, selection or {})).persist(StorageLevel.MEMORY_AND_DISK)
     none = F.lit(None)
     parts = []
     k = kpi_report(cube)
