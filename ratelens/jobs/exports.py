@@ -63,7 +63,9 @@ def export_appointments_csv(spark, tables_dir):
 
 
 def replace_appointments_table(spark, tables_dir):
-    return replace_table(read_table(spark, tables_dir, "appointments"), APPOINTMENTS_TABLE)
+    """Loads the appointments into the named table, replacing earlier contents, and returns the row count."""
+    return replace_table(read_table(spark, tables_dir, "appointments"), APPOINTMENTS_TABLE,
+                         job_path(spark, "tables", "appointments"))
 
 
 def register_appointments(spark: SparkSession, tables_dir: str, name: str = "appointments") -> str:

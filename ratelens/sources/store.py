@@ -29,9 +29,16 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([jobs_root(spark), *parts])
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Overwrites the named catalog table and returns it read back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Overwrites the named catalog table and returns it read back.
+
+    With ``path`` the table is external, so files left by an earlier session at
+    that location are replaced instead of blocking the write.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 

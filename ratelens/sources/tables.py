@@ -76,13 +76,18 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replaces the named catalog table as a whole and reports the loaded row count.
 
-    The count is read back from the written table, so it is the number of rows
-    that landed, repeated rows included.
+    With ``path`` the table's files live there (an external table), so a new
+    session can replace a table whose files an earlier session left behind. The
+    count is read back from the written table, so it is the number of rows that
+    landed, repeated rows included.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     spark = df.sparkSession
     return spark.sql(f"SELECT CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}")
 
