@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ratelens.llm.labelled import held_out, labelled_sample
 from ratelens.llm.words import chunks, split_words, text_bytes, word_hashes
@@ -122,7 +123,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
                                              [*batch.schema.names, "quality_score"])
 
     kept = docs.drop("quality_score")
-    return kept.mapInArrow(score, kept.schema.add("quality_score", "double"))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("quality_score", DoubleType())]))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
