@@ -25,7 +25,7 @@ GRAM_SIZES = (3, 4, 5)
 SAMPLE = 6000
 THRESHOLD = 0.3
 #: Passages that an epoch of training learns from.
-PER_EPOCH = 16000
+PER_EPOCH, BATCH = 16000, 64
 #: Words in a passage. Those with few different words are averaged as if others without meaning filled them up.
 PASSAGE, PASSAGE_LEAST = 100, 30
 
@@ -131,7 +131,7 @@ def _fit_weights(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 12, rate: float = 0.1) -> ToxicityModel:
+def train(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 8, rate: float = 0.1) -> ToxicityModel:
     """Train embeddings of ``size`` numbers and the softmax by AdaGrad on texts labelled 0 or 1.
 
     A passage counts as labelled like its text. The weights of worst passage and mean are then fitted to every
@@ -150,26 +150,29 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 12,
     # Rare n-grams weigh as much as common ones, or an insult would drown among everyday words.
     uses = np.bincount(passages.words, minlength=len(grams))
     scale = 1 / np.sqrt(np.bincount(bucket, (uses / np.maximum(grams, 1))[owner], BUCKETS) / len(passages.text) / PASSAGE + 1e-6)
-    embeddings, softmax = rng.normal(0, 0.1, (BUCKETS, size)), rng.normal(0, 1, size)
+    scale = scale.astype(np.float32)
+    embeddings = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
+    softmax = rng.normal(0, 1, size).astype(np.float32)
     seen_e, seen_s, seen_b = np.full(BUCKETS, 1e-8), np.full(size, 1e-8), 1e-8
-    learned = np.flatnonzero(passages.text % 5 != 0)
+    learned, sizes = np.flatnonzero(passages.text % 5 != 0), _sizes(passages)
     for _ in range(epochs):
         drawn = rng.permutation(learned)[:PER_EPOCH]
-        for batch in np.array_split(drawn, max(1, len(drawn) // 32)):
+        for batch in np.array_split(drawn, max(1, len(drawn) // BATCH)):
             row, at = _spread(passages.first, batch)
             word = passages.words[at]
             use, at = _spread(begins, word)
-            used, row = bucket[at], row[use]
-            weight = scale[used] / grams[word][use] / _sizes(passages)[batch][row]
-            vectors = np.stack([np.bincount(row, weight * embeddings[used, k], len(batch)) for k in range(size)], axis=1)
-            error = 1 / (1 + np.exp(-np.clip(vectors @ softmax + bias, -30, 30))) - labels[passages.text[batch]]
-            pull = np.bincount(used, weight * error[row], BUCKETS) / len(batch)
+            used = bucket[at]
+            weight = scale[used] * (1 / grams[word] / sizes[batch][row]).astype(np.float32)[use]
+            edges = np.searchsorted(row[use], np.arange(len(batch)))
+            vectors = np.add.reduceat(embeddings[used] * weight[:, None], edges, axis=0)
+            error = _sigmoid(vectors @ softmax + bias) - labels[passages.text[batch]]
+            pull = np.bincount(used, weight * error[row][use], BUCKETS) / len(batch)
             touched = np.flatnonzero(pull)
             seen_e[touched] += pull[touched] ** 2
             step_s = vectors.T @ error / len(batch)
-            embeddings[touched] -= rate * np.outer(pull[touched] / np.sqrt(seen_e[touched]), softmax)
+            embeddings[touched] -= np.outer(rate * pull[touched] / np.sqrt(seen_e[touched]), softmax).astype(np.float32)
             seen_s += step_s ** 2
-            softmax -= rate * step_s / np.sqrt(seen_s)
+            softmax -= (rate * step_s / np.sqrt(seen_s)).astype(np.float32)
             seen_b += error.mean() ** 2
             bias -= rate * error.mean() / np.sqrt(seen_b)
     odds = (embeddings @ softmax * scale).astype(np.float32)
