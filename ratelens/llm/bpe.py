@@ -110,11 +110,29 @@ class Memory(dict):
         return found
 
 
-class Encoder:
+class TextEncoder:
+    """Cuts texts into words and special tokens, and puts together what ``encode_word`` gives for each word."""
+
+    def __init__(self, vocabulary: Vocabulary, encode_word: Callable[[str], list[int]]):
+        self.vocabulary = vocabulary
+        self.words = Memory(lambda word: np.array(encode_word(word), dtype=np.int32).tobytes())
+        split = "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True)))
+        self.special = regex.compile(f"({split})") if split else None
+        self.cut = regex.compile(WORDS)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a text. Special tokens in it are taken as such."""
+        parts = self.special.split(text) if self.special else [text]
+        found = [np.int32(self.vocabulary.special[part]).tobytes() if k % 2 else b"".join(map(self.words.__getitem__, self.cut.findall(part)))
+                 for k, part in enumerate(parts)]
+        return np.frombuffer(b"".join(found), dtype=np.int32)
+
+
+class Encoder(TextEncoder):
     """Encodes words by longest matches and backtracking."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        super().__init__(vocabulary, lambda word: self.encode_word(word.encode()))
         self.matcher = ahocorasick.Automaton()
         for token, k in vocabulary.ids.items():
             self.matcher.add_word(token.decode("latin-1"), k)
@@ -123,10 +141,6 @@ class Encoder:
         self.shorter = {k: next((vocabulary.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in vocabulary.ids), None)
                         for token, k in vocabulary.ids.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.words = Memory(lambda word: np.array(self.encode_word(word.encode()), dtype=np.int32).tobytes())
-        split = "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True)))
-        self.special = regex.compile(f"({split})") if split else None
-        self.cut = regex.compile(WORDS)
 
     def _fits(self, a: int, b: int) -> bool:
         found = self.pairs.get((a, b))
@@ -161,13 +175,6 @@ class Encoder:
                 token = longest(place) if place < len(word) else None
         return taken
 
-    def encode(self, text: str) -> np.ndarray:
-        """The token ids of a text. Special tokens in it are taken as such."""
-        parts = self.special.split(text) if self.special else [text]
-        found = [np.int32(self.vocabulary.special[part]).tobytes() if k % 2 else b"".join(map(self.words.__getitem__, self.cut.findall(part)))
-                 for k, part in enumerate(parts)]
-        return np.frombuffer(b"".join(found), dtype=np.int32)
-
 
 _encoders: dict[int, Encoder] = {}
 
