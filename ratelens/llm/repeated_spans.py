@@ -21,6 +21,8 @@ from ratelens.llm.words import Words, chunks, gram_hashes, gram_places, hash_sli
 SPAN = 13
 #: Words of the grams that choose a span's shard.
 GRAM = 5
+#: Bits kept of a gram's hash. If two grams share them, that can only send a span too many.
+BITS = 48
 #: Text per shard of the index if every span were repeated.
 SHARD_BYTES = 4 << 20
 #: Most spans in a row that are sent as one piece.
@@ -35,7 +37,7 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     least = grams[starts]
     for k in range(1, SPAN - GRAM + 1):
         least = np.minimum(least, grams[starts + k])
-    return starts, least.astype(np.int64)
+    return starts, (least >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +60,8 @@ def _emit_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, anchor = _anchors(words)
         owner = np.searchsorted(words.first, starts, side="right") - 1
         shared = batch.column("anchors")
-        pairs = np.stack([np.repeat(np.arange(batch.num_rows), np.asarray(shared.value_lengths())), np.asarray(shared.flatten())])
-        # Documents and anchors are compared as one number each; a chance match only sends a span too many.
-        kept = np.isin(anchor ^ (owner << 40), pairs[1] ^ (pairs[0] << 40))
+        pairs = np.stack([np.repeat(np.arange(batch.num_rows), np.asarray(shared.value_lengths().fill_null(0))), np.asarray(shared.flatten())])
+        kept = np.isin(anchor ^ (owner << BITS), pairs[1] ^ (pairs[0] << BITS))
         starts, anchor, owner = starts[kept], anchor[kept], owner[kept]
         new = np.ones(len(starts), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
@@ -79,9 +80,21 @@ def _emit_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "start", "anchor", "piece"])
 
 
+def _different(table: pa.Table, earliest: str, latest: str) -> pa.Table:
+    """Each different piece once, with the earliest and the latest document that has it."""
+    found = table.group_by(["anchor", "piece"]).aggregate([(earliest, "min"), (latest, "max")])
+    return found.rename_columns(["anchor", "piece", "earliest", "latest"]).combine_chunks()
+
+
+def _emit_different_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces that are equal within a batch are sent once, so many copies of a text weigh little more than one."""
+    for batch in _emit_pieces(batches):
+        yield from _different(pa.Table.from_batches([batch]), "doc_id", "doc_id").to_batches()
+
+
 def _search_shard(table: pa.Table) -> pa.Table:
     """For each different piece of a shard, the earliest document of each of its spans; pieces that repeat nothing are left out."""
-    table = table.combine_chunks()
+    table = _different(table, "earliest", "latest")
     words = split_words(table["piece"])
     number = np.unique(word_hashes(words), return_inverse=True)[1] + 1
     lengths = words.counts
@@ -96,7 +109,7 @@ def _search_shard(table: pa.Table) -> pa.Table:
     repeated = np.add.reduceat(least < np.repeat(earliest, spans), edges[:-1]) > 0
     kept = pa.array(np.flatnonzero(repeated | (table["latest"].fill_null(_NEVER).to_numpy() > earliest)))
     firsts = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(least))
-    return pa.table({"anchor": table["anchor"].take(kept), "digest": table["digest"].take(kept), "firsts": firsts.take(kept)})
+    return pa.table({"anchor": table["anchor"].take(kept), "piece": table["piece"].take(kept), "firsts": firsts.take(kept)})
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
@@ -105,14 +118,15 @@ def _repeats(docs: DataFrame) -> DataFrame:
     anchors = docs.mapInArrow(_emit_anchors, "doc_id long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    pieces = (docs.join(wanted, "doc_id").mapInArrow(_emit_pieces, "doc_id long, start long, anchor long, piece string")
-              .withColumn("digest", F.xxhash64("piece")))
-    # Equal pieces are sent once from each task, so many copies of a text weigh no more than one.
-    different = pieces.groupBy("anchor", "digest", "piece").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    # A left join, like that with the result: then Spark shuffles the texts once for all three.
+    asked = docs.join(wanted, "doc_id", "left")
+    pieces = asked.mapInArrow(_emit_pieces, "doc_id long, start long, anchor long, piece string")
+    different = asked.mapInArrow(_emit_different_pieces, "anchor long, piece string, earliest long, latest long")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
-    found = different.groupBy(shard).applyInArrow(_search_shard, "anchor long, digest long, firsts array<long>")
+    found = (different.groupBy(shard).applyInArrow(_search_shard, "anchor long, piece string, firsts array<long>")
+             .select("anchor", F.xxhash64("piece").alias("digest"), "firsts"))
     places = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    return (pieces.drop("piece").join(found, ["anchor", "digest"]).select("doc_id", places.alias("spans")).where(F.size("spans") > 0)
+    return (pieces.select("doc_id", "start", "anchor", F.xxhash64("piece").alias("digest")).join(found, ["anchor", "digest"]).select("doc_id", places.alias("spans")).where(F.size("spans") > 0)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
