@@ -17,8 +17,9 @@ from ratelens.schema import EXPORT_COLUMNS, EXPORT_HEADER
 
 BOM = "\ufeff"
 
-# One CSV field: quoted with doubled inner quotes, or unquoted without , and ".
-FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field: quoted with doubled inner quotes, or unquoted without , and ". The
+# possessive *+ never steps back, so a field may be of any length.
+FIELD = '("(?:[^"]|"")*+"|[^,"]*)'
 LINE_PATTERN = "^" + ",".join([FIELD] * len(EXPORT_COLUMNS)) + r"\z"
 
 # Patterns end in \z, the very end of the text: '$' would also match before a

@@ -9,7 +9,7 @@ from ratelens.operators import exports
 from ratelens.plans import sql_reports
 from ratelens.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
 from ratelens.sources import prepared
-from ratelens.sources.store import job_path, save_parquet
+from ratelens.sources.store import result_path, save_parquet
 from ratelens.sources.tables import read_csv, read_table, replace_table, table_path, write_csv
 
 APPOINTMENTS_TABLE = "spark_catalog.default.appointments"
@@ -21,20 +21,20 @@ def write_ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict
     ``<output_dir>/kind=valid`` is the curated table of typed rows and
     ``<output_dir>/kind=invalid`` the quarantine folder, whose rows keep
     file_name, line_no and the raw line. Returns both, read back with partition
-    pruning, and a one-row count report.
+    pruning, and a one-row count report, which is kept in ``<output_dir>_counts``.
     """
-    c = exports.classify_lines(lines).where(F.col("kind").isin("valid", "invalid"))
+    c = exports.classify_lines(exports.data_lines(lines))
     c.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
     back = spark.read.schema(c.schema).parquet(output_dir)
     curated = exports.parsed_rows(back)
     bad = exports.invalid_lines(back)
     counts = back.groupBy().agg(F.count_if(F.col("kind") == "valid").alias("valid_lines"),
                                 F.count_if(F.col("kind") == "invalid").alias("invalid_lines"))
-    return {"curated": curated, "quarantine": bad, "counts": counts}
+    return {"curated": curated, "quarantine": bad, "counts": save_parquet(counts, f"{output_dir}_counts")}
 
 
 def ingest_export_csv(spark, tables_dir):
-    out = write_ingest(spark, read_table(spark, tables_dir, "export_lines"), job_path(spark, "ingest", "lines"))
+    out = write_ingest(spark, read_table(spark, tables_dir, "export_lines"), result_path(spark, tables_dir, "ingest", "lines"))
     return out["curated"]
 
 
@@ -49,44 +49,43 @@ def merge_export_lines(spark, tables_dir):
     same table.
     """
     lines = read_table(spark, tables_dir, "export_lines")
-    ingest = write_ingest(spark, lines, job_path(spark, "merge", "lines"))
+    ingest = write_ingest(spark, lines, result_path(spark, tables_dir, "merge", "lines"))
     merged = exports.merge_export_rows(read_table(spark, tables_dir, "appointments"), ingest["curated"])
-    return save_parquet(merged, job_path(spark, "merge", "current_appointments"))
+    return save_parquet(merged, result_path(spark, tables_dir, "merge", "current_appointments"))
 
 
 def export_appointments_csv(spark, tables_dir):
     """Writes the seven-column export as headered CSV sorted by date, returns it read back."""
-    path = job_path(spark, "exports", "appointments_csv")
+    path = result_path(spark, tables_dir, "exports", "appointments_csv")
     df = read_table(spark, tables_dir, "appointments").select(*EXPORT_COLUMNS)
-    write_csv(df.orderBy("scheduled_date"), path)
+    # The hash splits busy days over several files and keeps the rows in date order.
+    write_csv(df.orderBy("scheduled_date", F.xxhash64("appointment_id", "outcome_status")), path)
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
 def replace_appointments_table(spark, tables_dir):
     """Loads the appointments into the named table, replacing earlier contents, and returns the row count."""
     return replace_table(read_table(spark, tables_dir, "appointments"), APPOINTMENTS_TABLE,
-                         job_path(spark, "tables", "appointments"))
+                         result_path(spark, tables_dir, "tables", "appointments"))
 
 
-def register_appointments(spark: SparkSession, tables_dir: str, name: str = "appointments") -> str:
-    """Registers the appointments folder as a temporary view for SQL; returns the view name."""
-    read_table(spark, tables_dir, "appointments").createOrReplaceTempView(name)
-    return name
+def _loaded_table(spark: SparkSession, tables_dir: str) -> str:
+    """Loads the appointments, so that SQL runs over the table by its name, and returns the name."""
+    replace_appointments_table(spark, tables_dir)
+    return APPOINTMENTS_TABLE
 
 
 def sql_rate_by_center(spark, tables_dir):
-    return sql_reports.sql_rate_by_center(spark, register_appointments(spark, tables_dir))
+    return sql_reports.sql_rate_by_center(spark, _loaded_table(spark, tables_dir))
 
 
 def sql_rate_by_bucket(spark, tables_dir):
-    return sql_reports.sql_rate_by_bucket(spark, register_appointments(spark, tables_dir))
+    return sql_reports.sql_rate_by_bucket(spark, _loaded_table(spark, tables_dir))
 
 
 def sql_query_table(spark, tables_dir, sql: str | None = None):
-    """Runs an analyst's statement against the named appointments table."""
-    name = register_appointments(spark, tables_dir)
-    statement = sql if sql is not None else sql_reports.CHANNEL_STATUS_SQL.format(table=name)
-    return spark.sql(statement)
+    """Runs an analyst's statement, with ``{table}`` for the name, over the loaded appointments table."""
+    return spark.sql((sql or sql_reports.CHANNEL_STATUS).format(table=_loaded_table(spark, tables_dir)))
 
 
 def prepared_appointments(spark, tables_dir):

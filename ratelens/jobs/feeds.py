@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.operators import changes
-from ratelens.sources.store import job_path, save_parquet
+from ratelens.sources.store import result_path, save_parquet
 from ratelens.sources.tables import read_table
 
 
@@ -36,5 +36,5 @@ def write_current_status(spark: SparkSession, appointments: DataFrame, status_ch
 def upsert_status_changes(spark, tables_dir):
     return write_current_status(spark, read_table(spark, tables_dir, "appointments"),
                                 read_table(spark, tables_dir, "status_changes"),
-                                job_path(spark, "status", "current_status"),
-                                job_path(spark, "status", "orphan_changes"))
+                                result_path(spark, tables_dir, "status", "current_status"),
+                                result_path(spark, tables_dir, "status", "orphan_changes"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.operators import quality
-from ratelens.sources.store import job_path, save_parquet
+from ratelens.sources.store import result_path, save_parquet
 from ratelens.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def split_quality(spark: SparkSession, appointments: DataFrame, centers: DataFra
 
     One pass over the fact rows produces both outputs; the quarantined folder
     keeps every column plus ``reasons``. Returns the two folders read back and a
-    one-row count report.
+    one-row count report, which is kept in ``<output_dir>_counts``.
     """
     checked = quality.with_checks(appointments, centers, types)
     staged = checked.withColumn("quality", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
@@ -31,12 +31,12 @@ def split_quality(spark: SparkSession, appointments: DataFrame, centers: DataFra
     bad = back.where(F.col("quality") == "quarantined").drop("quality")
     counts = back.groupBy().agg(F.count_if(F.col("quality") == "clean").alias("clean_rows"),
                                 F.count_if(F.col("quality") == "quarantined").alias("quarantined_rows"))
-    return {"clean": clean, "quarantined": bad, "counts": counts}
+    return {"clean": clean, "quarantined": bad, "counts": save_parquet(counts, f"{output_dir}_counts")}
 
 
 def quarantine_bad_appointments(spark, tables_dir):
     appts, centers, types = _tables(spark, tables_dir)
-    parts = split_quality(spark, appts, centers, types, job_path(spark, "quality", "checked_appointments"))
+    parts = split_quality(spark, appts, centers, types, result_path(spark, tables_dir, "quality", "checked_appointments"))
     return parts["quarantined"].select("appointment_id", "exported_at", "reasons")
 
 
@@ -44,7 +44,7 @@ def validate_appointments(spark, tables_dir):
     """Builds the validation report and publishes it next to the checked load."""
     appts, centers, types = _tables(spark, tables_dir)
     return save_parquet(quality.validation_report(appts, centers, types),
-                        job_path(spark, "quality", "validation_report")).orderBy("check")
+                        result_path(spark, tables_dir, "quality", "validation_report")).orderBy("check")
 
 
 def dedupe_appointments(spark, tables_dir):
@@ -54,7 +54,7 @@ def dedupe_appointments(spark, tables_dir):
 def latest_appointment_snapshot(spark, tables_dir):
     """Writes the snapshot table, replacing the previous snapshot."""
     snap = quality.latest_versions(read_table(spark, tables_dir, "appointments"))
-    return save_parquet(snap, job_path(spark, "snapshots", "latest_appointments"))
+    return save_parquet(snap, result_path(spark, tables_dir, "snapshots", "latest_appointments"))
 
 
 def clean_utilization(spark, tables_dir):

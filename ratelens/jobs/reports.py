@@ -9,7 +9,7 @@ from ratelens.operators import filters, rates
 from ratelens.plans import cube as cube_plan
 from ratelens.plans import reports
 from ratelens.schema import APPOINTMENTS
-from ratelens.sources.store import job_path, save_parquet
+from ratelens.sources.store import result_path, save_parquet, source_key
 from ratelens.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def write_rate_by_center(spark: SparkSession, appointments_path: str, output_pat
 
 def rate_by_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_rate_by_center(spark, f"{tables_dir}/appointments.parquet",
-                                job_path(spark, "reports", "rate_by_center"))
+                                result_path(spark, tables_dir, "reports", "rate_by_center"))
 
 
 def rate_by_channel(spark, tables_dir):
@@ -81,15 +81,14 @@ def rescheduled_rate_by_type(spark, tables_dir):
     return rates.rescheduled_rate_by_type(_appointments(spark, tables_dir))
 
 
+def _selection(selection):
+    """The chosen values of each segment column; every non-null value where none are given."""
+    return dict.fromkeys(("service_center", "appointment_type", "channel")) | dict(selection or {})
+
+
 def filter_segments(spark, tables_dir, selection=None):
     """Keeps appointments in the selection; by default every non-null value of each dimension."""
-    df = _appointments(spark, tables_dir)
-    if selection is None:
-        selection = {c: None for c in ("service_center", "appointment_type", "channel")}
-        cond = F.col("service_center").isNotNull() & F.col("appointment_type").isNotNull() \
-            & F.col("channel").isNotNull()
-        return df.where(cond)
-    return filters.filter_segments(df, selection)
+    return filters.filter_segments(_appointments(spark, tables_dir), _selection(selection))
 
 
 def highest_risk_cell(spark, tables_dir):
@@ -130,14 +129,16 @@ def severity_by_center(spark, tables_dir):
 
 def dashboard_report(spark, tables_dir, selection=None):
     """Writes the selection's segment cube once, then builds every dashboard section from it."""
-    sel = filters.filter_segments(_appointments(spark, tables_dir), selection or {})
-    cube = save_parquet(cube_plan.segment_cube(sel), job_path(spark, "dashboard", "cube"))
+    chosen = _selection(selection)
+    sel = filters.filter_segments(_appointments(spark, tables_dir), chosen)
+    path = result_path(spark, tables_dir, "dashboard", "cube", source_key(repr(sorted(chosen.items()))))
+    cube = save_parquet(cube_plan.segment_cube(sel), path)
     return reports.dashboard_report(sel, cube=cube)
 
 
 def segment_cube(spark, tables_dir):
     """Builds the segment cube and persists it as a table for the report sections."""
-    out = save_parquet(_cube(spark, tables_dir), job_path(spark, "cube", "segment_cube"))
+    out = save_parquet(_cube(spark, tables_dir), result_path(spark, tables_dir, "cube", "segment_cube"))
     return out
 
 

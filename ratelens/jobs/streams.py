@@ -6,10 +6,9 @@ the source path, so two sources never share progress.
 
 from __future__ import annotations
 
-from ratelens.sources.store import job_path
+from ratelens.sources.store import job_path, source_key
 from ratelens.sources.tables import read_table, table_path
 from ratelens.streaming import jobs
-from ratelens.streaming.common import source_key
 
 
 def _dir(spark, name, *sources):

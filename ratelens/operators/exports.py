@@ -18,11 +18,14 @@ def _unquote_sql(expr: str) -> str:
              ELSE {expr} END)"""
 
 
+# The same pattern for regexes without possessive repetition.
+PLAIN_PATTERN = LINE_PATTERN.replace("*+", "*")
+
 # Reference SQL (DuckDB, RE2 regexes) for the line classification, over a view named export_lines.
 CLASSIFIED_LINES_SQL = f"""
 WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r\\z', '') AS t FROM export_lines),
-p AS (SELECT *, regexp_matches(t, '{LINE_PATTERN}') AS wf FROM l),
-f AS (SELECT *, {", ".join(f"CASE WHEN wf THEN {_unquote_sql(f"regexp_extract(t, '{LINE_PATTERN}', {i})")} END AS f{i}"
+p AS (SELECT *, regexp_matches(t, '{PLAIN_PATTERN}') AS wf FROM l),
+f AS (SELECT *, {", ".join(f"CASE WHEN wf THEN {_unquote_sql(f"regexp_extract(t, '{PLAIN_PATTERN}', {i})")} END AS f{i}"
                             for i in range(1, 8))} FROM p),
 x AS (SELECT file_name, line_no, line, t, wf,
              CASE WHEN regexp_matches(f1, '{INTEGER}') THEN TRY_CAST(f1 AS BIGINT) END AS appointment_id,
@@ -88,6 +91,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", "line", kind.alias("kind"), *EXPORT_COLUMNS)
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Lines that should hold an appointment: neither the first line of a file nor empty.
+
+    Filter before ``classify_lines``: a filter on its result would be pushed below the parsing and repeat it.
+    """
+    return lines.where((F.col("line_no") != 1) & (strip_cr("line") != ""))
+
+
 def parsed_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "valid").select(*PARSED_COLUMNS)
 
@@ -98,7 +109,7 @@ def invalid_lines(classified: DataFrame) -> DataFrame:
 
 def ingest_export_lines(lines: DataFrame) -> DataFrame:
     """Valid data lines as typed appointment rows keyed by (file_name, line_no)."""
-    return parsed_rows(classify_lines(lines))
+    return parsed_rows(classify_lines(data_lines(lines)))
 
 
 def export_file_quality(lines: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from ratelens.schema import MIN_CELL_N, SEVERITY_HIGH, SEVERITY_LABELS, SEVERITY
 def filter_segments(df: DataFrame, selection: Mapping[str, Sequence[str] | None]) -> DataFrame:
     """Keeps rows whose value of every selected column is in its list.
 
-    ``None`` means no restriction on that column. Comparison is exact; a null
-    value never matches and an empty list keeps nothing. The IN-lists are plain
+    ``None`` stands for every value but null. Comparison is exact; a null value
+    never matches and an empty list keeps nothing. The IN-lists are plain
     predicates, so Parquet scans receive them as pushed filters.
     """
     cond = F.lit(True)
     for col, values in selection.items():
         if values is None:
+            cond = cond & F.col(col).isNotNull()
             continue
         values = list(values)
         c = F.col(col).isin(values) if values else F.lit(False)

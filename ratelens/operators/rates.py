@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.binning import bucket_order_right_closed, bucket_right_closed
 from ratelens.functions.columns import (col_of, is_cancelled, nan_to_null, outcome_flag,
-                                        percent, rate_pct, round_half_even)
+                                        percent, rate_pct, round_half_even, share)
 from ratelens.functions.sql_text import BUCKET, BUCKET_ORDER, CANCEL01, U, pct, pct_even
 from ratelens.schema import BUCKET_LABELS
 
@@ -199,9 +199,9 @@ def bucket_rate_check(df: DataFrame) -> DataFrame:
     labels = [f"{lab}%" for lab in BUCKET_LABELS]
     b = df.withColumns({"utilization_bucket": bucket_right_closed("technician_utilization_pct", labels=labels),
                         "bucket_order": bucket_order_right_closed("technician_utilization_pct")})
-    agg = rate_by(b, ["utilization_bucket", "bucket_order"], scale=None, rate_col="__p")
+    agg = rate_by(b, ["utilization_bucket", "bucket_order"], flagged_col="__hits")
     return (agg.select("utilization_bucket", "bucket_order",
-                       round_half_even(F.col("__p") / 100.0, 3).alias("cancelled_fraction"))
+                       round_half_even(share("__hits", "n"), 3).alias("cancelled_fraction"))
             .orderBy("bucket_order"))
 
 

@@ -8,6 +8,8 @@ SQL warehouse. Named tables go to the session catalog with ``saveAsTable``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 JOBS_DIR_CONF = "spark.ratelens.jobs.dir"
@@ -29,17 +31,14 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([jobs_root(spark), *parts])
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Overwrites the named catalog table and returns it read back.
+def source_key(*sources: str) -> str:
+    """Short stable id of the sources of a result, so different sources never share a folder or checkpoint."""
+    return hashlib.sha1("|".join(sources).encode()).hexdigest()[:12]
+
 
-    With ``path`` the table is external, so files left by an earlier session at
-    that location are replaced instead of blocking the write.
-    """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def result_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """Where a job keeps its result for one source: results of other sources stay readable."""
+    return job_path(spark, *parts, source_key(source))
 
 
 def save_parquet(df: DataFrame, path: str) -> DataFrame:

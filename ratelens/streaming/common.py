@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +38,6 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def source_key(*paths: str) -> str:
-    """Short stable id of the source paths, so different sources never share a checkpoint."""
-    return hashlib.sha1("|".join(paths).encode()).hexdigest()[:12]
-
-
 def version_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v={batch_id:012d}"
 

@@ -1,17 +1,17 @@
 """The streaming jobs.
 
-* ``ingest_export_lines``: each micro-batch of raw lines is classified like the
-  batch ingest; valid rows and invalid lines go to ``batch=<id>`` partitions
-  that a replayed batch overwrites, so each line lands exactly once.
+* ``ingest_export_lines``: each micro-batch of raw lines is classified once, like
+  the batch ingest; valid and invalid lines go to ``kind=<kind>/batch=<id>``
+  partitions that a replayed batch overwrites, so each line lands exactly once.
 * ``status_upsert``: each batch of changes is merged into the newest version of
   the current-status table (the same associative reduction as the batch
   upsert) and written as a new version; a replay recomputes the same version.
 * ``running_rates``: a streaming aggregation whose running totals live in the
   state store of the checkpoint; the whole (small) result is republished after
   each batch.
-* ``daily_cancellations``: on-time cancellations are de-duplicated and counted
-  per day under a 7-day watermark on changed_at, which bounds the state; late
-  ones go to a side output and are counted from there.
+* ``daily_cancellations``: each batch stores its cancellations by day of change and
+  counts the days it touched anew from all that is stored. The stream keeps no
+  state, so no change is too old for it and files may arrive in any order.
 * ``segment_refresh``: the segment cube as a streaming aggregation, republished
   after each batch.
 """
@@ -26,7 +26,7 @@ from ratelens.operators import changes, exports
 from ratelens.plans.cube import CUBE_KEYS, segment_cube
 from ratelens.functions.sql_text import CANCEL01, pct_even
 from ratelens.schema import APPOINTMENTS, EXPORT_LINES, STATUS_CHANGES
-from ratelens.streaming.common import latest_version, read_stream, run_available, version_dir
+from ratelens.streaming.common import exists, latest_version, read_stream, run_available, version_dir
 
 
 # Reference SQL (DuckDB) for the final tables of the two counting streams.
@@ -46,26 +46,23 @@ FROM d GROUP BY 1
 """
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one batch as partition ``batch=<id>``; a replay of the batch replaces only it."""
+def _write_partition(df: DataFrame, path: str, batch_id: int, *above: str) -> None:
+    """Writes one batch as partition ``batch=<id>``, below those of ``above``; a replay of the batch replaces only it."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*above, "batch").parquet(path))
 
 
 def ingest_export_lines(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Streams raw export lines into curated rows and quarantined lines; returns the curated rows."""
-    curated, quarantine = f"{out_dir}/curated", f"{out_dir}/quarantine"
+    """Streams raw export lines into ``<out_dir>/lines``, partitioned by kind and batch; returns the valid rows."""
+    path = f"{out_dir}/lines"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        c = exports.classify_lines(df).where(F.col("kind").isin("valid", "invalid")).persist()
-        _write_partition(exports.parsed_rows(c), curated, batch_id)
-        _write_partition(exports.invalid_lines(c), quarantine, batch_id)
-        c.unpersist()
+        _write_partition(exports.classify_lines(exports.data_lines(df)), path, batch_id, "kind")
 
     stream = read_stream(spark, source, EXPORT_LINES, max_files)
     run_available(stream.writeStream.foreachBatch(batch), f"{out_dir}/checkpoint")
-    schema = exports.parsed_rows(exports.classify_lines(spark.createDataFrame([], EXPORT_LINES))).schema
-    return spark.read.schema(schema).parquet(curated).select(*exports.PARSED_COLUMNS)
+    schema = exports.classify_lines(spark.createDataFrame([], EXPORT_LINES)).schema
+    return exports.parsed_rows(spark.read.schema(schema).parquet(path))
 
 
 def status_upsert(spark: SparkSession, appointments: DataFrame, source: str, out_dir: str,
@@ -102,39 +99,45 @@ def running_rates(spark: SparkSession, source: str, out_dir: str, max_files: int
     stream = read_stream(spark, source, APPOINTMENTS, max_files)
     agg = (stream.where(F.col("service_center").isNotNull()).groupBy("service_center")
            .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_cancelled()).alias("n_cancelled")))
+    agg = agg.withColumn("cancellation_rate_pct", rate_pct("n_cancelled", "n"))
     run_available(agg.writeStream.outputMode("complete").foreachBatch(_republish(table)), f"{out_dir}/checkpoint")
-    out = spark.read.parquet(table)
-    return out.select("service_center", "n", "n_cancelled",
-                      rate_pct("n_cancelled", "n").alias("cancellation_rate_pct")).orderBy("service_center")
+    return spark.read.parquet(table).orderBy("service_center")
+
+
+DAILY_SCHEMA = "cancellations bigint, late_dropped bigint, change_date date"
 
 
 def daily_cancellations(spark: SparkSession, source: str, out_dir: str, lateness_days: int = 7,
                         max_files: int | None = None) -> DataFrame:
-    """Cancellations per UTC day of change, on time within ``lateness_days``; late ones set aside."""
-    daily, late_dir = f"{out_dir}/daily", f"{out_dir}/late"
-    stream = read_stream(spark, source, STATUS_CHANGES, max_files)
-    cancels = stream.where(is_cancelled_loose("status"))
+    """Cancellations per UTC day of change, on time within ``lateness_days``, and late ones, in any order of arrival.
+
+    ``<out_dir>/changes`` holds every cancellation by whether it was late and by day, so ``late=true`` is the side
+    output of late ones. A batch recounts only the days that it brought changes for.
+    """
+    stored, daily = f"{out_dir}/changes", f"{out_dir}/daily"
     late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {lateness_days} DAYS")
-    on_time = (cancels.where(~late).withWatermark("changed_at", f"{lateness_days} days")
-               .dropDuplicates(["change_id", "changed_at"])
-               .groupBy(utc_date("changed_at").alias("change_date")).agg(F.count(F.lit(1)).alias("cancellations")))
-    late_rows = cancels.where(late).select(*[f.name for f in STATUS_CHANGES.fields])
-    run_available(late_rows.writeStream.format("parquet").option("path", late_dir), f"{out_dir}/checkpoint_late")
-    run_available(on_time.writeStream.outputMode("complete").foreachBatch(_republish(daily)),
-                  f"{out_dir}/checkpoint_daily")
-    counted = spark.read.schema("change_date date, cancellations bigint").parquet(daily) \
-        if latest_exists(spark, daily) else spark.createDataFrame([], "change_date date, cancellations bigint")
-    late_counts = (spark.read.schema(STATUS_CHANGES).parquet(late_dir).select("change_id", "changed_at").distinct()
-                   .groupBy(utc_date("changed_at").alias("change_date"))
-                   .agg(F.count(F.lit(1)).alias("late_dropped")))
-    out = counted.join(late_counts, on="change_date", how="full_outer")
-    return out.select("change_date", F.coalesce("cancellations", F.lit(0)).alias("cancellations"),
-                      F.coalesce("late_dropped", F.lit(0)).alias("late_dropped")).orderBy("change_date")
-
-
-def latest_exists(spark: SparkSession, path: str) -> bool:
-    from ratelens.streaming.common import exists
-    return exists(spark, path)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = (df.where(is_cancelled_loose("status"))
+                .select("*", late.alias("late"), utc_date("changed_at").alias("change_date")))
+        days = [r["change_date"] for r in rows.select("change_date").distinct().collect()]
+        if not days:
+            return
+        _write_partition(rows, stored, batch_id, "late", "change_date")
+        # A replayed change counts once, and as on time if any of its copies was.
+        seen = (spark.read.schema(rows.schema).parquet(stored).where(F.col("change_date").isin(days))
+                .groupBy("change_date", "change_id").agg(F.min("late").alias("late")))
+        counts = seen.groupBy("change_date").agg(F.count_if(~F.col("late")).alias("cancellations"),
+                                                 F.count_if("late").alias("late_dropped"))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("change_date").parquet(daily))
+
+    stream = read_stream(spark, source, STATUS_CHANGES, max_files)
+    run_available(stream.writeStream.foreachBatch(batch), f"{out_dir}/checkpoint")
+    if not exists(spark, daily):
+        return spark.createDataFrame([], DAILY_SCHEMA).select("change_date", "cancellations", "late_dropped")
+    return (spark.read.schema(DAILY_SCHEMA).parquet(daily)
+            .select("change_date", "cancellations", "late_dropped").orderBy("change_date"))
 
 
 def segment_refresh(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
@@ -144,6 +147,3 @@ def segment_refresh(spark: SparkSession, source: str, out_dir: str, max_files: i
     run_available(segment_cube(stream).writeStream.outputMode("complete").foreachBatch(_republish(table)),
                   f"{out_dir}/checkpoint")
     return spark.read.parquet(table).select(*CUBE_KEYS, "n", "n_cancelled", "util_sum", "util_count")
-
-
-

@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import _norm
+from frames import _norm, data_dir
 from ratelens.operators.filters import mask_low_support, min_support
 from ratelens.plans.cube import CUBE_COLUMNS, add_cubes, segment_cube, segment_rollup
 from ratelens.sources.tables import read_table

@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import _norm
+from frames import _norm, data_dir
 from ratelens.jobs import exports as export_jobs
 from ratelens.operators import approx, changes, exports, models, scoring
 from ratelens.schema import EXPORT_COLUMNS

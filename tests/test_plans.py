@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from ratelens.jobs import exports, feeds, quality, reports, trends
 from ratelens.operators import rates, timeseries
 from ratelens.sources.tables import read_table

@@ -7,10 +7,10 @@ the final table against the batch version over the whole input.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import _norm
+from frames import _norm, data_dir
 from ratelens.operators import changes, exports
 from ratelens.plans.cube import segment_cube
 from ratelens.sources.tables import read_table
@@ -23,7 +23,7 @@ def land(df, folder, parts, seed=7, order_by=None):
     Rows are spread over the files by hash, or in ``order_by`` ranges when given,
     so that files land in that order.
     """
-    if order_by:
+    if order_by is not None:
         from pyspark.sql import Window
         rank = F.percent_rank().over(Window.orderBy(order_by))
         split = df.withColumn("__p", F.least(F.floor(rank * parts), F.lit(parts - 1)).cast("int"))
@@ -62,8 +62,8 @@ def test_stream_ingest_matches_batch_across_restart(spark, scratch):
     lines = read_table(spark, data_dir("sf0.01"), "export_lines")
     got = staged_run(spark, scratch, lines, lambda s, o: jobs.ingest_export_lines(spark, s, o, max_files=1))
     assert rows(got) == rows(exports.ingest_export_lines(lines))
-    quarantine = spark.read.parquet(os.path.join(scratch, "out", "quarantine")).drop("batch")
-    assert rows(quarantine) == rows(exports.invalid_lines(exports.classify_lines(lines)))
+    stored = spark.read.parquet(os.path.join(scratch, "out", "lines"))
+    assert rows(exports.invalid_lines(stored)) == rows(exports.invalid_lines(exports.classify_lines(lines)))
 
 
 def test_stream_status_upsert_matches_batch_across_restart(spark, scratch):
@@ -81,6 +81,7 @@ def test_running_rates_match_batch_across_restart(spark, scratch):
     got = staged_run(spark, scratch, appts, lambda s, o: jobs.running_rates(spark, s, o, max_files=1))
     want = rate_by(appts, ["service_center"], flagged_col="n_cancelled")
     assert rows(got) == rows(want.select(*got.columns))
+    assert "cancellation_rate_pct" in spark.read.parquet(os.path.join(scratch, "out", "rates")).columns
 
 
 def test_segment_refresh_matches_cube_across_restart(spark, scratch):
@@ -94,11 +95,11 @@ def test_segment_refresh_matches_cube_across_restart(spark, scratch):
         assert (x[7] is None and y[7] is None) or abs(x[7] - y[7]) < 1e-6
 
 
-def test_daily_cancellations_split_late_from_on_time(spark, scratch):
+@pytest.mark.parametrize("order", [F.asc, F.desc])
+def test_daily_cancellations_count_changes_in_any_order_of_arrival(spark, scratch, order):
     feed = read_table(spark, data_dir("sf0.01"), "status_changes")
-    # The feed is delivered in order of arrival, so files land in received_at order.
     got = staged_run(spark, scratch, feed, lambda s, o: jobs.daily_cancellations(spark, s, o, max_files=1),
-                     order_by="received_at")
+                     order_by=order("received_at"))
     distinct = changes.dedupe_changes(feed, count_col=None)
     from ratelens.functions.columns import is_cancelled_loose, utc_date
     c = distinct.where(is_cancelled_loose("status"))
