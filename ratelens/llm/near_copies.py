@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.llm.checkpoints import checkpoint
 from ratelens.llm.components import connected_components
 from ratelens.llm.words import SPACED, chunks, gram_hashes, split_words, word_hashes
 
@@ -222,7 +223,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     share one count as linked. A row without an id can't lead others to itself, but gets their component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, n_counted long, digest_a long, digest_b long")
+    # A few numbers for each document, needed several times; the texts are too long to go through each time.
+    sets = checkpoint(docs.mapInArrow(_describe, "doc_id long, n_shingles long, n_counted long, digest_a long, digest_b long"))
     digest = ["n_shingles", "digest_a", "digest_b"]
     firsts = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     clusters = connected_components(_candidate_links(docs, sets, firsts))
