@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ratelens.llm.fm_index import FmIndex
 from ratelens.llm.words import Words, chunks, gram_hashes, gram_places, hash_slices, split_words, word_hashes
@@ -40,6 +41,26 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, (least >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _replace_text(batch: pa.RecordBatch, work, kind: pa.DataType) -> pa.RecordBatch:
+    texts = pa.array([work(text.as_buffer()) if text.is_valid else None for text in batch.column("text")], kind)
+    return pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in batch.schema.names], batch.schema.names)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses texts one by one: shuffles then write a third less than with their own compression of whole blocks."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        yield _replace_text(batch, packer.compress, pa.binary())
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts again, a few at a time."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for k in range(0, batch.num_rows, 500):
+            yield from chunks(iter([_replace_text(batch.slice(k, 500), lambda raw: unpacker.decompress(raw).decode(), pa.string())]))
+
+
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's anchors, once each."""
     for batch in chunks(batches):
@@ -55,7 +76,7 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _emit_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of neighbouring spans with the same anchor, if another document has the anchor too."""
-    for batch in chunks(batches):
+    for batch in _unpacked(batches):
         words = split_words(batch.column("text"))
         starts, anchor = _anchors(words)
         owner = np.searchsorted(words.first, starts, side="right") - 1
@@ -112,14 +133,14 @@ def _search_shard(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": table["anchor"].take(kept), "piece": table["piece"].take(kept), "firsts": firsts.take(kept)})
 
 
-def _repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``: the places (in words) of all spans that an earlier document has."""
+def _repeats(docs: DataFrame, packed: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans``: the places (in words) of all spans that an earlier document has. ``packed`` has the same rows with packed texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchors = docs.mapInArrow(_emit_anchors, "doc_id long, anchor long")
+    anchors = docs.select("doc_id", "text").mapInArrow(_emit_anchors, "doc_id long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # A left join, like that with the result: then Spark shuffles the texts once for all three.
-    asked = docs.join(wanted, "doc_id", "left")
+    asked = packed.join(wanted, "doc_id", "left")
     pieces = asked.mapInArrow(_emit_pieces, "doc_id long, start long, anchor long, piece string")
     different = asked.mapInArrow(_emit_different_pieces, "anchor long, piece string, earliest long, latest long")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
@@ -131,7 +152,8 @@ def _repeats(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
+    """Takes the words of repeated spans out of the texts."""
+    for batch in _unpacked(batches):
         words = split_words(batch.column("text"))
         spans = batch.column("spans")
         owner = np.repeat(np.arange(batch.num_rows), np.asarray(spans.value_lengths().fill_null(0)))
@@ -161,7 +183,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed", "kept_text", "spans").withColumn("doc_id", F.col("doc_id").cast("long"))
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    return docs.join(_repeats(docs.select("doc_id", "text")), "doc_id", "left").mapInArrow(_cut, schema)
+    packed = docs.mapInArrow(_pack, StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in docs.schema.fields]))
+    return packed.join(_repeats(docs, packed), "doc_id", "left").mapInArrow(_cut, schema)
 
 
 def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
