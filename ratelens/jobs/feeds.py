@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.operators import changes
+from ratelens.operators import changes, feed_reports
 from ratelens.sources.store import result_path, save_parquet
 from ratelens.sources.tables import read_table
 
@@ -38,3 +38,12 @@ def upsert_status_changes(spark, tables_dir):
                                 read_table(spark, tables_dir, "status_changes"),
                                 result_path(spark, tables_dir, "status", "current_status"),
                                 result_path(spark, tables_dir, "status", "orphan_changes"))
+
+
+def status_changes_by_source(spark, tables_dir):
+    return feed_reports.changes_by_source(read_table(spark, tables_dir, "status_changes"))
+
+
+def cancellation_lead_time(spark, tables_dir):
+    return feed_reports.cancellation_lead_time(*(read_table(spark, tables_dir, name) for name in
+                                                 ("status_changes", "appointments", "appointment_types")))

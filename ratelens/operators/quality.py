@@ -174,14 +174,6 @@ def with_checks(df: DataFrame, centers: DataFrame, types: DataFrame) -> DataFram
     return j.withColumn("reasons", reasons).drop("__type_key", "__type_std", "__cid", "__cid_name")
 
 
-def quarantined(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("reasons") > 0)
-
-
-def clean(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("reasons") == 0).drop("reasons")
-
-
 def dedupe_rows(df: DataFrame, cols=None, count_col: str = "copies") -> DataFrame:
     """One row per distinct row with the number of copies.
 
@@ -196,8 +188,8 @@ def latest_versions(df: DataFrame, key: str = "appointment_id", order: str = "ex
                     versions_col: str | None = "versions") -> DataFrame:
     """The row with the greatest ``order`` per ``key``, and how many distinct ``order`` values exist.
 
-    A hash aggregate with ``max_by`` over the whole row: no sort, partial
-    aggregation before the shuffle, and rows sharing (key, order) are copies.
+    An aggregate with ``max_by`` over the whole row: each task sends one row per
+    key at most, and rows sharing (key, order) are copies.
     """
     cols = [c for c in df.columns]
     aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("__row")]

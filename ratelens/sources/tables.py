@@ -90,8 +90,3 @@ def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     writer.saveAsTable(name)
     spark = df.sparkSession
     return spark.sql(f"SELECT CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}")
-
-
-def query_table(spark: SparkSession, sql: str) -> DataFrame:
-    """Runs a SQL statement against the registered tables and returns its frame."""
-    return spark.sql(sql)
