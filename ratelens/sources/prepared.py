@@ -1,15 +1,11 @@
-"""Prepared appointments: read once, derive per-row columns, keep, rebuild on change.
+"""Prepared appointments: derived per-row columns kept as a table, built anew when the source changes.
 
-The prepared frame is persisted (memory, spilling to disk) so repeated reports
-over one selection do not rescan the source. Before each use the source folder
-is listed through the Hadoop file system; when any file's modification time or
-size changed, or files were added or removed, the old copy is released and the
-frame is rebuilt from the new files.
+The prepared rows are written to a folder named after the source and its state, so any session
+finds them again, and frames that read an older state stay valid.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +13,7 @@ from ratelens.functions.binning import band_equal_width, bucket_left_closed, buc
 from ratelens.functions.columns import is_cancelled, nan_to_null
 from ratelens.functions.sql_text import BAND, BUCKET, U
 from ratelens.schema import APPOINTMENTS, EXPORT_COLUMNS
+from ratelens.sources.store import job_path, source_key
 
 
 # Reference SQL (DuckDB) for the prepared rows, over a view named appointments.
@@ -44,51 +41,35 @@ def prepare(df: DataFrame) -> DataFrame:
     )
 
 
-def source_signature(spark: SparkSession, path: str) -> tuple:
-    """(name, size, modification time) of every file under ``path``, from a metadata listing."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return ()
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+def source_signature(spark: SparkSession, path: str) -> str:
+    """State of a file or folder: total size, number of files, and when it or its list of files last changed.
+
+    Three requests to the file system, however many files there are.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
 
 
 class PreparedAppointments:
     """Keeps the prepared rows of one appointments source current."""
 
-    def __init__(self, spark: SparkSession, path: str, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.storage = storage
-        self._signature = None
-        self._frame: DataFrame | None = None
         self.builds = 0
 
     def get(self) -> DataFrame:
-        sig = source_signature(self.spark, self.path)
-        if self._frame is None or sig != self._signature:
-            if self._frame is not None:
-                self._frame.unpersist()
-            src = self.spark.read.schema(APPOINTMENTS).parquet(self.path)
-            self._frame = prepare(src).persist(self.storage)
-            self._signature = sig
+        folder = job_path(self.spark, "prepared", source_key(self.path, source_signature(self.spark, self.path)))
+        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        rows = prepare(self.spark.read.schema(APPOINTMENTS).parquet(self.path))
+        if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+            rows.write.mode("overwrite").parquet(folder)
             self.builds += 1
-        return self._frame
-
-
-_OPEN: dict[tuple[int, str], PreparedAppointments] = {}
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
 
 def load_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """Prepared rows of ``path``, reused across calls in the session until the files change."""
-    key = (id(spark), path)
-    if key not in _OPEN:
-        _OPEN[key] = PreparedAppointments(spark, path)
-    return _OPEN[key].get()
+    """Prepared rows of ``path``, written once for each state of its files."""
+    return PreparedAppointments(spark, path).get()

@@ -42,26 +42,6 @@ def version_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v={batch_id:012d}"
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Newest complete version folder under ``root`` (one with ``_SUCCESS``), optionally below ``before``."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("v=")):
-            continue
-        n = int(name[2:])
-        if before is not None and n >= before:
-            continue
-        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            continue
-        if best is None or n > best[0]:
-            best = (n, st.getPath().toString())
-    return None if best is None else best[1]
-
-
 def run_available(query_builder, checkpoint: str):
     """Starts a stream over everything available now and waits until it has been processed."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

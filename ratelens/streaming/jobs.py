@@ -3,9 +3,9 @@
 * ``ingest_export_lines``: each micro-batch of raw lines is classified once, like
   the batch ingest; valid and invalid lines go to ``kind=<kind>/batch=<id>``
   partitions that a replayed batch overwrites, so each line lands exactly once.
-* ``status_upsert``: each batch of changes is merged into the newest version of
-  the current-status table (the same associative reduction as the batch
-  upsert) and written as a new version; a replay recomputes the same version.
+* ``status_upsert``: each batch of changes is merged into the partitions of the
+  current-status table that it touches, by the same associative reduction as the
+  batch upsert, so a replay changes nothing.
 * ``running_rates``: a streaming aggregation whose running totals live in the
   state store of the checkpoint; the whole (small) result is republished after
   each batch.
@@ -26,7 +26,7 @@ from ratelens.operators import changes, exports
 from ratelens.plans.cube import CUBE_KEYS, segment_cube
 from ratelens.functions.sql_text import CANCEL01, pct_even
 from ratelens.schema import APPOINTMENTS, EXPORT_LINES, STATUS_CHANGES
-from ratelens.streaming.common import exists, latest_version, read_stream, run_available, version_dir
+from ratelens.streaming.common import exists, read_stream, run_available, version_dir
 
 
 # Reference SQL (DuckDB) for the final tables of the two counting streams.
@@ -66,25 +66,37 @@ def ingest_export_lines(spark: SparkSession, source: str, out_dir: str, max_file
 
 
 def status_upsert(spark: SparkSession, appointments: DataFrame, source: str, out_dir: str,
-                  max_files: int | None = None) -> DataFrame:
-    """Streams status changes into the current-status table; returns its newest version."""
-    table_root, orphans = f"{out_dir}/current_status", f"{out_dir}/orphans"
+                  max_files: int | None = None, buckets: int = 64) -> DataFrame:
+    """Streams status changes into the current-status table, which is partitioned by a hash of the appointment.
+
+    A batch rewrites only the partitions that it has changes for. Merging is idempotent, so a batch that is
+    replayed after a crash, even halfway through its partitions, leaves the same table.
+    """
+    table, staged, orphans = f"{out_dir}/current_status", f"{out_dir}/staged", f"{out_dir}/orphans"
     ids = appointments.select("appointment_id").distinct()
+    bucket = F.pmod(F.xxhash64("appointment_id"), F.lit(buckets)).cast("int")
+
+    def write(df: DataFrame, replaced: str) -> None:
+        (df.withColumn("bucket", bucket).write.mode("overwrite").option("partitionOverwriteMode", replaced)
+         .partitionBy("bucket").parquet(table))
 
-    def base() -> DataFrame:
-        return changes.resolve_offers(changes.export_offers(appointments))
+    def current() -> DataFrame:
+        # Only a static write, as of the first load, leaves the success mark.
+        if not exists(spark, f"{table}/_SUCCESS"):
+            write(changes.resolve_offers(changes.export_offers(appointments)), "static")
+        return spark.read.parquet(table)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table_root, before=batch_id)
-        current = spark.read.parquet(prev) if prev else base()
         _write_partition(changes.orphan_changes(df, ids), orphans, batch_id)
-        merged = changes.merge_status(current, df.join(ids, on="appointment_id", how="left_semi"))
-        merged.write.mode("overwrite").parquet(version_dir(table_root, batch_id))
+        touched = [r["b"] for r in df.select(bucket.alias("b")).distinct().collect()]
+        merged = changes.merge_status(current().where(F.col("bucket").isin(touched)), df)
+        # The table can't be read while its partitions are replaced, so the merged rows are set down first.
+        merged.write.mode("overwrite").parquet(version_dir(staged, batch_id))
+        write(spark.read.schema(merged.schema).parquet(version_dir(staged, batch_id)), "dynamic")
 
     stream = read_stream(spark, source, STATUS_CHANGES, max_files)
     run_available(stream.writeStream.foreachBatch(batch), f"{out_dir}/checkpoint")
-    latest = latest_version(spark, table_root)
-    return spark.read.parquet(latest) if latest else base()
+    return current().drop("bucket")
 
 
 def _republish(path: str):
