@@ -60,6 +60,10 @@ def describe(texts: pa.Array) -> np.ndarray:
     steps = np.arange(_STEPS) / _STEPS
     parts += [0.3 * (share[:, None] > steps) for share in (beside, repeated)]
     rows = np.concatenate(parts, axis=1).astype(np.float32) * (words.counts > 0)[:, None]
+    return _unit(rows)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
@@ -74,23 +78,30 @@ class QualityModel:
     share: float
 
     def place(self, rows: np.ndarray) -> np.ndarray:
-        latent = (rows - self.centre) @ self.axes
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        return _unit((rows - self.centre) @ self.axes)
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """Latent axes and vectors of texts labelled 0 or 1; with no texts every score is a half."""
     share = (labels.sum() + 1) / (len(labels) + 2)
-    width = describe(pa.array([""])).shape[1]
-    rows = [describe(texts[k:k + 200]) for k in range(0, len(texts), 200)]
-    rows = np.concatenate(rows) if rows else np.zeros((0, width), dtype=np.float32)
-    worded = rows.any(axis=1)
-    rows, labels = rows[worded], labels[worded]
-    centre = rows.mean(axis=0) if len(rows) else np.zeros(width, dtype=np.float32)
-    _, axes = np.linalg.eigh((rows - centre).T @ (rows - centre))  # right singular vectors, the largest last
-    model = QualityModel(centre, axes[:, :-LATENT - 1:-1].astype(np.float32), rows, labels.astype(np.float32), float(share))
-    model.vectors = model.place(rows)
-    return model
+    rows, n = np.zeros((len(texts), describe(pa.array([""])).shape[1]), dtype=np.float32), 0
+    kept = np.zeros(len(texts), dtype=bool)
+    for k in range(0, len(texts), 200):
+        block = describe(texts[k:k + 200])
+        kept[k:k + 200] = block.any(axis=1)
+        block = block[kept[k:k + 200]]
+        rows[n:n + len(block)] = block
+        n += len(block)
+    rows = rows[:n]
+    centre = rows.mean(axis=0) if n else rows.sum(axis=0)
+    rows -= centre
+    # Subspace iteration finds the largest singular vectors without a matrix of all pairs of features.
+    axes = np.random.default_rng(5).normal(size=(rows.shape[1], LATENT + 16)).astype(np.float32)
+    for _ in range(8):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0] if n else axes
+    turned = np.linalg.eigh((rows @ axes).T @ (rows @ axes))[1][:, :-LATENT - 1:-1]
+    latent = rows @ (axes @ turned)
+    return QualityModel(centre, axes @ turned, _unit(latent), labels[kept].astype(np.float32), float(share))
 
 
 def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:

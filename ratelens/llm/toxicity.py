@@ -77,7 +77,7 @@ def _subwords(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
         inside = word[:len(found)] == word[len(word) - len(found):]
         owners.append(word[:len(found)][inside])
         grams.append(found[inside])
-    return np.concatenate(owners), (np.concatenate(grams) % np.uint64(BUCKETS)).astype(np.int64)
+    return np.concatenate(owners).astype(np.int32), (np.concatenate(grams) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 @dataclass
