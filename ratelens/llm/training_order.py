@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm.bpe import TOKENIZER, TextEncoder, Vocabulary, load_vocabulary
+from ratelens.llm.bpe import TOKENIZER, Vocabulary, load_vocabulary
 from ratelens.llm.words import chunks
 from ratelens.sources.store import job_path
 
@@ -62,8 +62,8 @@ def _packer(shared, length: int):
     """Cuts a task's texts into sequences. Gives the task, the place in it, the tokens, how many aren't padding, and the texts' ids."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        library = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
-        encoder, kind = TextEncoder(vocabulary, library.encode_ordinary), token_type(vocabulary)
+        library = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
+        kind = token_type(vocabulary)
         end, task, place = np.array([vocabulary.special[END]], dtype=kind), TaskContext.get().partitionId(), 0
         tokens, ids, edges = [], [], [0]
 
@@ -89,7 +89,7 @@ def _packer(shared, length: int):
         for batch in chunks(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 if text:
-                    tokens += [encoder.encode(text).astype(kind), end]
+                    tokens += [library.encode_to_numpy(text, allowed_special="all").astype(kind), end]
                     ids.append(doc_id)
                     edges.append(edges[-1] + len(tokens[-2]) + 1)
             yield from cut(last=False)

@@ -20,7 +20,7 @@ def test_permutation_fills_every_slot_once():
 def test_shards_hold_every_text_in_slot_order(spark, tokenizer_dir, scratch):
     path = os.path.join(tokenizer_dir, TOKENIZER)
     vocabulary, library = load_vocabulary(path), Tokenizer.from_file(path)
-    texts = [None, "", "one", "many words " * 400, "Été 東京", "x y z " * 30, "one", *(f"text number {k}" for k in range(60))]
+    texts = [None, "", "one", "many words " * 400, "Été 東京", "x y z " * 30, "one", *(f"text number {k} <|endoftext|> and on" for k in range(60))]
     docs = spark.createDataFrame([(t, i if i != 4 else None, 0) for i, t in enumerate(texts)], SCHEMA).repartition(3)
     docs.write.parquet(f"{scratch}/docs")
     docs = spark.read.parquet(f"{scratch}/docs")
