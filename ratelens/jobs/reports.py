@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ratelens.operators import filters, rates
 from ratelens.plans import cube as cube_plan
 from ratelens.plans import reports
-from ratelens.schema import APPOINTMENTS
 from ratelens.sources.store import result_path, save_parquet, source_key
-from ratelens.sources.tables import read_table
+from ratelens.sources.tables import read_appointments, read_table
 
 
 def _appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,9 +21,8 @@ def _cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_rate_by_center(spark: SparkSession, appointments_path: str, output_path: str) -> DataFrame:
-    """Reads appointments from ``appointments_path``, writes the per-center report to ``output_path``."""
-    src = spark.read.schema(APPOINTMENTS).parquet(appointments_path)
-    out = save_parquet(rates.rate_by_center(src), output_path)
+    """Reads appointments (Parquet or CSV) from ``appointments_path``, writes the per-center report to ``output_path``."""
+    out = save_parquet(rates.rate_by_center(read_appointments(spark, appointments_path)), output_path)
     return out.orderBy(F.desc("cancellation_rate_pct"), "service_center")
 
 

@@ -386,6 +386,14 @@ def _section(df: DataFrame, section: str, order: Sequence[Column], label: Column
                      flag.cast("boolean").alias("flag"), text.cast("string").alias("text"))
 
 
+def _figures(df: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+    """A row per named column of a one-row report, with its value and what it is about."""
+    rows = F.array(*[F.struct(F.lit(name).alias("name"), about.cast("string").alias("about"), F.col(name).cast("double").alias("value"))
+                     for name, about in figures.items()])
+    return _section(df.select(F.inline(rows)), "figure", [F.asc("name")], F.col("name"), F.col("about"), F.lit(None), F.col("value"),
+                    F.lit(None), F.lit(None))
+
+
 def _ranked_from_cube(cube: DataFrame, key: str) -> DataFrame:
     """Rounded rate per non-null ``key`` from the cube, highest first, worst flagged."""
     agg = (cube.where(F.col(key).isNotNull()).groupBy(key)
@@ -403,7 +411,7 @@ def dashboard_report(df: DataFrame, selection: Mapping[str, Sequence[str] | None
     differently, so Spark would not share one plan among them: pass ``cube``
     already written (as the dashboard job does), or the cube of the selection is
     persisted here. An empty selection gives no rows. Sections: kpi, finding,
-    center, channel, channel_mix, bucket, trend, cell, insight.
+    figure (each number of those and of the channels' comparison as a value), center, channel, channel_mix, bucket, trend, cell, insight.
     """
     if cube is None:
         from pyspark import StorageLevel
@@ -419,6 +427,9 @@ def dashboard_report(df: DataFrame, selection: Mapping[str, Sequence[str] | None
     f = key_finding(cube)
     parts.append(_section(f, "finding", [F.lit(1)], F.col("low_bucket"), F.col("high_bucket"), none,
                           F.col("high_rate_pct") - F.col("low_rate_pct"), F.col("rises"), F.col("headline")))
+    parts += [_figures(k, {"avg_utilization_pct": none, "top_rate_pct": F.concat_ws(", ", "top_type", "top_bucket")}),
+              _figures(f, {"low_rate_pct": F.col("low_bucket"), "high_rate_pct": F.col("high_bucket")}),
+              _figures(best_and_worst_channel(cube), {"worst_rate_pct": F.col("worst_channel"), "best_rate_pct": F.col("best_channel")})]
     for name, key in (("center", "service_center"), ("channel", "channel")):
         frame = _ranked_from_cube(cube, key)
         parts.append(_section(frame, name, [F.desc(RATE), F.asc(key)], F.col(key), none, F.col("n"),

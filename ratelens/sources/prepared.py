@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ratelens.functions.binning import band_equal_width, bucket_left_closed, bucket_right_closed
 from ratelens.functions.columns import is_cancelled, nan_to_null
 from ratelens.functions.sql_text import BAND, BUCKET, U
-from ratelens.schema import APPOINTMENTS, EXPORT_COLUMNS
+from ratelens.schema import EXPORT_COLUMNS
 from ratelens.sources.store import job_path, source_key
+from ratelens.sources.tables import read_appointments
 
 
 # Reference SQL (DuckDB) for the prepared rows, over a view named appointments.
@@ -63,7 +64,7 @@ class PreparedAppointments:
     def get(self) -> DataFrame:
         folder = job_path(self.spark, "prepared", source_key(self.path, source_signature(self.spark, self.path)))
         done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-        rows = prepare(self.spark.read.schema(APPOINTMENTS).parquet(self.path))
+        rows = prepare(read_appointments(self.spark, self.path))
         if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
             rows.write.mode("overwrite").parquet(folder)
             self.builds += 1

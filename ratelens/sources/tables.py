@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.schema import EXPORT_SCHEMA, TABLE_SCHEMAS
+from ratelens.schema import APPOINTMENTS, EXPORT_SCHEMA, TABLE_SCHEMAS
 
 
 # Reference SQL (DuckDB): the loaded row count and the seven-column export layout.
@@ -58,6 +58,13 @@ def read_csv(spark: SparkSession, path: str, schema=EXPORT_SCHEMA) -> DataFrame:
             .csv(path))
 
 
+def read_appointments(spark: SparkSession, path: str) -> DataFrame:
+    """Appointments from Parquet, or from headered CSV with the seven export columns if the path ends in ``.csv``."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_csv(spark, path)
+    return spark.read.schema(APPOINTMENTS).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes a headered CSV folder, replacing earlier output.
 

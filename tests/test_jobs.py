@@ -8,8 +8,9 @@ from frames import data_dir
 from ratelens.jobs import exports, quality, reports
 from ratelens.operators import models, rates
 from ratelens.operators.exports import classify_lines
+from ratelens.schema import EXPORT_COLUMNS
 from ratelens.sources.store import result_path
-from ratelens.sources.tables import read_table
+from ratelens.sources.tables import read_table, write_csv
 from test_edge_cases import appointments
 
 
@@ -80,3 +81,17 @@ def test_analysts_query_the_loaded_table_by_name(spark):
     assert spark.sql(f"SELECT count(*) FROM {exports.APPOINTMENTS_TABLE}").first()[0] == rows
     assert exports.sql_query_table(spark, folder, "SELECT count(*) AS n FROM {table}").first()["n"] == rows
     assert sum(r["num_appointments"] for r in exports.sql_rate_by_bucket(spark, folder).collect()) == rows
+
+
+def test_reports_read_csv_as_well(spark, scratch):
+    folder = data_dir("sf0.001")
+    write_csv(read_table(spark, folder, "appointments").select(*EXPORT_COLUMNS), f"{scratch}/appointments.csv")
+    got = reports.write_rate_by_center(spark, f"{scratch}/appointments.csv", f"{scratch}/report")
+    assert sorted(got.collect()) == sorted(reports.rate_by_center(spark, folder).collect())
+
+
+def test_dashboard_gives_its_figures_as_values(spark):
+    folder = data_dir("odd")
+    figures = {r["label"]: r["value"] for r in reports.dashboard_report(spark, folder).where("section = 'figure'").collect()}
+    assert len(figures) == 6 and figures["low_rate_pct"] <= figures["high_rate_pct"] and figures["best_rate_pct"] <= figures["worst_rate_pct"]
+    assert 0 < figures["avg_utilization_pct"] < 100 and figures["top_rate_pct"] > 0
