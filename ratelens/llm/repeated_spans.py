@@ -1,8 +1,9 @@
 """Removes spans of words that an earlier document has already.
 
 A span of 13 words counts as repeated when the same words stand in a document with a smaller id. Spans are sent to
-shards by the smallest hash of the 5-grams in them, so equal spans always meet. Each shard keeps its text in an
-FM-index, through which all of it is streamed: backward search finds, for every span, the earliest document that has it.
+shards by the smallest hash of the 5-grams in them, so equal spans always meet. Where very many different spans share
+that hash, each is sent by a hash of all its words instead. Each shard keeps its text in an FM-index, through which all
+of it is streamed: backward search finds, for every span, the earliest document that has it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ GRAM = 5
 BITS = 48
 #: Text per shard of the index if every span were repeated.
 SHARD_BYTES = 4 << 20
+#: One in so many different spans leaves a mark, one of 64, with its anchor. An anchor with over half of the marks is
+#: crowded: it has some 44 times as many different spans, 11,000, and their number may grow with the input.
+MARKED = 256
 #: Most spans in a row that are sent as one piece.
 PIECE = 64
 _NEVER = np.iinfo(np.int64).max
@@ -41,6 +45,11 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, (least >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _span_hashes(words: Words, starts: np.ndarray) -> np.ndarray:
+    """Hash of all the words of each span."""
+    return gram_hashes(word_hashes(words), SPAN)[starts]
+
+
 def _replace_text(batch: pa.RecordBatch, work, kind: pa.DataType) -> pa.RecordBatch:
     texts = pa.array([work(text.as_buffer()) if text.is_valid else None for text in batch.column("text")], kind)
     return pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in batch.schema.names], batch.schema.names)
@@ -62,27 +71,37 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's anchors, once each."""
+    """Each document's anchors, once each, with the marks of their spans."""
     for batch in chunks(batches):
         words = split_words(batch.column("text"))
         starts, anchor = _anchors(words)
         owner = np.searchsorted(words.first, starts, side="right") - 1
+        spans = _span_hashes(words, starts)
+        marks = np.where(spans % np.uint64(MARKED) == 0, np.uint64(1) << (spans // np.uint64(MARKED) % np.uint64(64)), np.uint64(0)).view(np.int64)
         order = np.lexsort((anchor, owner))
         owner, anchor = owner[order], anchor[order]
         new = np.ones(len(anchor), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner[new])), pa.array(anchor[new])], ["doc_id", "anchor"])
+        marks = np.bitwise_or.reduceat(marks[order], np.flatnonzero(new)) if len(new) else marks
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner[new])), pa.array(anchor[new]), pa.array(marks)], ["doc_id", "anchor", "marks"])
 
 
 def _emit_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of neighbouring spans with the same anchor, if another document has the anchor too."""
+    """The stretches of neighbouring spans with the same anchor, if another document has the anchor too.
+
+    Crowded anchors come inverted, as negative numbers. Their spans get a hash of all their words as anchor, so most are a piece each.
+    """
     for batch in _unpacked(batches):
         words = split_words(batch.column("text"))
         starts, anchor = _anchors(words)
         owner = np.searchsorted(words.first, starts, side="right") - 1
         shared = batch.column("anchors")
         pairs = np.stack([np.repeat(np.arange(batch.num_rows), np.asarray(shared.value_lengths().fill_null(0))), np.asarray(shared.flatten())])
-        kept = np.isin(anchor ^ (owner << BITS), pairs[1] ^ (pairs[0] << BITS))
+        crowded = pairs[1] < 0
+        own, asked = anchor ^ (owner << BITS), np.where(crowded, ~pairs[1], pairs[1]) ^ (pairs[0] << BITS)
+        if crowded.any():
+            anchor = np.where(np.isin(own, asked[crowded]), (_span_hashes(words, starts) >> np.uint64(64 - BITS)).astype(np.int64), anchor)
+        kept = np.isin(own, asked)
         starts, anchor, owner = starts[kept], anchor[kept], owner[kept]
         new = np.ones(len(starts), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
@@ -114,8 +133,16 @@ def _emit_different_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
-    """For each different piece of a shard, the earliest document of each of its spans; pieces that repeat nothing are left out."""
+    """For each different piece of a shard, the earliest document of each of its spans; pieces that repeat nothing are left out.
+
+    Spans of crowded anchors repeat each other's words, so a shard can have more text than planned. It is then indexed in parts.
+    """
     table = _different(table, "earliest", "latest")
+    part = table["anchor"].to_numpy() % (table["piece"].nbytes // SHARD_BYTES + 1)
+    return pa.concat_tables([_search_part(table.filter(pa.array(part == k))) for k in np.unique(part)])
+
+
+def _search_part(table: pa.Table) -> pa.Table:
     words = split_words(table["piece"])
     number = np.unique(word_hashes(words), return_inverse=True)[1] + 1
     lengths = words.counts
@@ -133,14 +160,20 @@ def _search_shard(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": table["anchor"].take(kept), "piece": table["piece"].take(kept), "firsts": firsts.take(kept)})
 
 
+def _with_anchors(docs: DataFrame, packed: DataFrame) -> DataFrame:
+    """``packed`` with ``anchors``, those that another document has too; crowded ones are inverted."""
+    anchors = docs.select("doc_id", "text").mapInArrow(_emit_anchors, "doc_id long, anchor long, marks long")
+    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.bit_or("marks").alias("marks")).where("n > 1")
+              .select("anchor", F.when(F.bit_count("marks") > 32, F.bitwise_not("anchor")).otherwise(F.col("anchor")).alias("sent")))
+    wanted = anchors.select("doc_id", "anchor").join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("sent").alias("anchors"))
+    # A left join, like that with the result: then Spark shuffles the texts once for all three.
+    return packed.join(wanted, "doc_id", "left")
+
+
 def _repeats(docs: DataFrame, packed: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: the places (in words) of all spans that an earlier document has. ``packed`` has the same rows with packed texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchors = docs.select("doc_id", "text").mapInArrow(_emit_anchors, "doc_id long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    # A left join, like that with the result: then Spark shuffles the texts once for all three.
-    asked = packed.join(wanted, "doc_id", "left")
+    asked = _with_anchors(docs, packed)
     pieces = asked.mapInArrow(_emit_pieces, "doc_id long, start long, anchor long, piece string")
     different = asked.mapInArrow(_emit_different_pieces, "anchor long, piece string, earliest long, latest long")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard")

@@ -1,9 +1,13 @@
+import os
 import random
 import re
+import uuid
 
 import numpy as np
+import pyarrow as pa
 
 from ratelens.llm.fm_index import FmIndex
+from ratelens.llm import repeated_spans
 from ratelens.llm.repeated_spans import remove_repeated_spans
 
 SCHEMA = "spans string, doc_id int, text string, n_words int"
@@ -43,6 +47,36 @@ def test_removed_words_match_brute_force(spark):
     assert got == brute(rows)
 
 
+def test_documents_around_one_passage_are_not_indexed_together(spark, scratch, monkeypatch):
+    draw, search = random.Random(4), repeated_spans._search_shard
+    own = lambda: [f"w{draw.randrange(10 ** 6)}" for _ in range(12)]
+    passage = [f"p{k}" for k in range(13)]
+    rows = [(k, " ".join([*own(), *passage, *own()])) for k in range(8000)]
+    rows += [(8000 + k, " ".join([*rows[k][1].split()[5:], *own()])) for k in range(50)]
+
+    def search_and_note(table):
+        largest = max(table.group_by("anchor").aggregate([("piece", "count_distinct")])["piece_count_distinct"].to_pylist())
+        with open(f"{scratch}/{uuid.uuid4()}", "w") as f:
+            f.write(str(largest))
+        return search(table)
+
+    monkeypatch.setattr(repeated_spans, "_search_shard", search_and_note)
+    docs = spark.createDataFrame([("x", i, t, 0) for i, t in rows], SCHEMA)
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeated_spans(docs).collect()}
+    assert got == brute(rows)
+    assert max(int(open(f"{scratch}/{name}").read()) for name in os.listdir(scratch)) < len(rows) / 2
+
+
+def test_a_shard_with_much_text_finds_the_same_in_parts(monkeypatch):
+    draw = random.Random(6)
+    pieces = [(k % 7, " ".join(draw.choice("ab") for _ in range(draw.randrange(13, 16))), k, k) for k in range(600)]
+    table = pa.table(dict(zip(["anchor", "piece", "earliest", "latest"], map(list, zip(*pieces)))))
+    spans = lambda found: {(r["anchor"], r["piece"]) for r in found.to_pylist()}
+    by_anchor = set().union(*(spans(repeated_spans._search_shard(table.filter(pa.array([p[0] == k for p in pieces])))) for k in range(7)))
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", table["piece"].nbytes // 6)
+    assert spans(repeated_spans._search_shard(table)) == by_anchor != set()
+
+
 def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     text = " ".join(map(str, range(20)))
     docs = spark.createDataFrame([("x", None, text, 0), ("x", 3, text, 0), ("x", 3, text, 0), ("x", 4, text, 0)], SCHEMA)
