@@ -22,6 +22,8 @@ from ratelens.llm.words import ALPHANUMERIC, chunks, gram_hashes, gram_places, s
 SPAN = 10
 #: Benchmark text that is sent to every task at once. A larger benchmark takes one pass over the documents for each such block.
 BLOCK_BYTES = 32 << 20
+#: Matches of a document's place with a benchmark place that are extended at once.
+MATCHES = 1 << 18
 
 
 def winnow(hashes: np.ndarray, first: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,21 +84,30 @@ def _extend(hashes: np.ndarray, first: np.ndarray, place: np.ndarray, block: Blo
     return text, place - reach[0], place + reach[1] + 1, item
 
 
-def find_passages(texts: pa.Array, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where each text's words start, and the passages found: text, first word, end (both counted over the batch) and item."""
+def find_passages(texts: pa.Array, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each text's words start, whether each word lies in a passage, and the different pairs of text and item that share one.
+
+    A phrase that many items have and a text repeats gives a match for every pair of places, so only a slice of them is held at a time.
+    """
     words = split_words(texts, ALPHANUMERIC, lower=True)
-    hashes, found = word_hashes(words), [np.zeros((4, 0), dtype=np.int64)]
+    hashes, pairs = word_hashes(words), np.zeros(0, dtype=np.int64)
+    change = np.zeros(len(hashes) + 1, dtype=np.int64)
     for span, (known, places) in block.prints.items():
         own, prints = winnow(hashes, words.first, span)
         begin = np.searchsorted(known, prints, side="left")
-        count = np.searchsorted(known, prints, side="right") - begin
-        match = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
-        # A match can be chance, one word apart or a hash of two grams, so the first word is compared too.
-        place, at = np.repeat(own, count), places[match]
-        same = hashes[place] == block.hashes[at]
-        hits = np.stack(_extend(hashes, words.first, place[same], block, at[same]))
-        found.append(hits[:, hits[2] - hits[1] >= span])
-    return words.first, *np.unique(np.concatenate(found, axis=1), axis=1)
+        edges = np.concatenate([[0], np.cumsum(np.searchsorted(known, prints, side="right") - begin)])
+        for low in range(0, int(edges[-1]), MATCHES):
+            match = np.arange(low, min(low + MATCHES, int(edges[-1])))
+            print_of = np.searchsorted(edges, match, side="right") - 1
+            place, at = own[print_of], places[begin[print_of] + match - edges[print_of]]
+            # A match can be chance, one word apart or a hash of two grams, so the first word is compared too.
+            same = hashes[place] == block.hashes[at]
+            hits = np.stack(_extend(hashes, words.first, place[same], block, at[same]))
+            text, start, end, item = hits[:, hits[2] - hits[1] >= span]
+            np.add.at(change, start, 1)
+            np.add.at(change, end, -1)
+            pairs = np.union1d(pairs, text * len(block.ids) + item)
+    return words.first, np.cumsum(change[:-1]) > 0, *np.divmod(pairs, max(1, len(block.ids)))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Block]:
@@ -130,16 +141,13 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOC
 def _marker(shared):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            first, text, start, end, item = find_passages(batch.column("text"), shared.value)
+            first, inside, text, item = find_passages(batch.column("text"), shared.value)
             hits, items = batch.column("hit_words").to_pylist(), batch.column("items").to_pylist()
             for t in np.unique(text).tolist():
-                own = np.flatnonzero(text == t)
-                inside = np.zeros(first[t + 1] - first[t], dtype=bool)
-                inside[hits[t]] = True
-                for a, b in zip(start[own] - first[t], end[own] - first[t]):
-                    inside[a:b] = True
-                hits[t] = np.flatnonzero(inside)
-                items[t] = sorted({*items[t], *(shared.value.ids[k] for k in item[own])} - {None})
+                own = inside[first[t]:first[t + 1]]
+                own[hits[t]] = True
+                hits[t] = np.flatnonzero(own)
+                items[t] = sorted({*items[t], *(shared.value.ids[k] for k in item[text == t])} - {None})
             columns = {"n_words": pa.array(np.diff(first), pa.int64()), "hit_words": pa.array(hits, pa.list_(pa.int32())),
                        "items": pa.array(items, pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([columns.get(name, batch.column(name)) for name in batch.schema.names], batch.schema.names)

@@ -1,5 +1,9 @@
 import re
+from types import SimpleNamespace
 
+import pyarrow as pa
+
+from ratelens.llm import decontaminate
 from ratelens.llm.decontaminate import mark_passages
 
 DOCS, ITEMS = "doc_id long, text string, items int", "item_id long, text string, doc_id int"
@@ -37,3 +41,17 @@ def test_passages_match_brute_force_in_one_block_and_in_many(spark):
         assert got == expected
     assert all(r["hit_words"] == [] for r in mark_passages(frame, benchmark.limit(0)).collect())
     assert mark_passages(frame.limit(0), benchmark).count() == 0
+
+
+def test_a_phrase_of_many_items_that_a_text_repeats_is_matched_in_slices(monkeypatch):
+    extend, sizes = decontaminate._extend, []
+    monkeypatch.setattr(decontaminate, "_extend", lambda *args: sizes.append(len(args[2])) or extend(*args))
+    phrase = " ".join(f"p{k}" for k in range(10))
+    ids = [str(k) for k in range(2000)]
+    block = decontaminate.index_items(ids, [f"{phrase} item{k}" for k in ids])
+    batch = pa.record_batch({"text": ["none here", f"{phrase} own " * 400], "hit_words": pa.array([[], []], pa.list_(pa.int32())),
+                             "items": pa.array([[], []], pa.list_(pa.string())), "n_words": [0, 0]})
+    [marked] = decontaminate._marker(SimpleNamespace(value=block))(iter([batch]))
+    assert marked["hit_words"].to_pylist() == [[], [k for k in range(4400) if k % 11 < 10]]
+    assert marked["items"].to_pylist() == [[], sorted(ids)]
+    assert max(sizes) < 500_000
