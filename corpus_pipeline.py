@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.bpe import TOKENIZER, encode_documents, load_vocabulary
-from ratelens.llm.decontaminate import mark_passages
+from ratelens.llm.decontaminate import SPAN, mark_passages
 from ratelens.llm.near_copies import near_copies
 from ratelens.llm.quality import THRESHOLD, learn_quality, score_documents
 from ratelens.llm.repeated_spans import remove_repeated_spans
@@ -39,8 +39,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    marked = mark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents without a passage of the benchmark. Items too short for one, such as a one-word answer, are in many clean texts and drop none."""
+    marked = mark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), shortest=SPAN)
     return marked.where(F.size("hit_words") == 0).select(docs.columns)
 
 

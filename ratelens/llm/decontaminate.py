@@ -56,11 +56,11 @@ class Block:
     prints: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def index_items(ids: list[str | None], texts: list[str | None]) -> Block:
-    """Items of ``SPAN`` words or more are indexed together, shorter ones by their length."""
+def index_items(ids: list[str | None], texts: list[str | None], shortest: int = 1) -> Block:
+    """Items of ``SPAN`` words or more are indexed together, shorter ones by their length if they have ``shortest`` words."""
     words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
     hashes, spans, prints = word_hashes(words), np.minimum(words.counts, SPAN), {}
-    for span in np.unique(spans[spans > 0]).tolist():
+    for span in np.unique(spans[spans >= shortest]).tolist():
         places, found = winnow(hashes, words.first, span)
         own = spans[np.searchsorted(words.first, places, side="right") - 1] == span
         order = np.argsort(found[own], kind="stable")
@@ -110,29 +110,29 @@ def find_passages(texts: pa.Array, block: Block) -> tuple[np.ndarray, np.ndarray
     return words.first, np.cumsum(change[:-1]) > 0, *np.divmod(pairs, max(1, len(block.ids)))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Block]:
+def _blocks(benchmark: DataFrame, block_bytes: int, shortest: int) -> Iterator[Block]:
     ids, texts, size = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1])
         if size >= block_bytes:
-            yield index_items(ids, texts)
+            yield index_items(ids, texts, shortest)
             ids, texts, size = [], [], 0
-    yield index_items(ids, texts)
+    yield index_items(ids, texts, shortest)
 
 
-def mark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def mark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, shortest: int = 1) -> DataFrame:
     """All columns of ``docs`` with ``n_words``, ``hit_words`` and ``items``.
 
     ``hit_words`` are the numbers of the words that lie in a benchmark passage, ``items`` the ids of the items
-    with such a passage, sorted as strings. Null texts have no words. Items without words match nothing; the
+    with such a passage, sorted as strings. Null texts have no words. Items of under ``shortest`` words match nothing; the
     passages of items without an id count, but aren't named. Columns of ``docs`` with these names are replaced.
     """
     marked = docs.drop("n_words", "hit_words", "items").withColumns({
         "n_words": F.lit(0).cast("long"), "hit_words": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
     schema, context = marked.schema, docs.sparkSession.sparkContext
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+    for number, block in enumerate(_blocks(benchmark, block_bytes, shortest)):
         marked = checkpoint(marked) if number else marked
         marked = marked.mapInArrow(_marker(context.broadcast(block)), schema)
     return marked

@@ -29,6 +29,15 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, scratch, tokeni
     assert passage in texts[202] and texts[203].startswith("kept")
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch):
+    # The texts are made up for the test.
+    question = "which of these towns lies north of the river and east of the lake"
+    rows = [(1, "we came to paris by train"), (2, f"he asked {question} again")]
+    write_tables(spark, f"{scratch}/short", rows, [], [(1, question), (2, "Paris"), (3, "by train")])
+    docs = spark.read.parquet(f"{scratch}/short/documents.parquet")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_uncontaminated(spark, docs, f"{scratch}/short").collect()] == [1]
+
+
 def test_odd_and_empty_tables_pass_every_stage(spark, scratch):
     rows = [(None, "a b c"), (1, None), (1, None), (2, "x " * 30), (3, ""), (2, "x " * 30)]
     write_tables(spark, f"{scratch}/odd", rows, [(2, None, None), (None, 1, 1)], [(None, None), (4, "")])
