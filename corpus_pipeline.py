@@ -32,8 +32,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the spans that an earlier one has. Those that keep no word go; texts that lose nothing stay as they are."""
-    cut = remove_repeated_spans(docs).where("n_removed = 0 OR kept_text != ''")
+    """Documents without the spans that an earlier one has. Those that keep no word go; the rest of a text stays as it is."""
+    cut = remove_repeated_spans(docs, layout=True).where("n_removed = 0 OR n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

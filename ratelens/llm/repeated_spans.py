@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ratelens.llm.fm_index import FmIndex
-from ratelens.llm.words import Words, chunks, gram_hashes, gram_places, hash_slices, split_words, word_hashes
+from ratelens.llm.words import SPACED, Words, chunks, gram_hashes, gram_places, hash_slices, split_words, text_bytes, word_hashes
 
 SPAN = 13
 #: Words of the grams that choose a span's shard.
@@ -184,7 +184,37 @@ def _repeats(docs: DataFrame, packed: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(texts: pa.Array, words: Words, gone: np.ndarray) -> list[str]:
+    """The texts without the stretches of words that are ``gone``; all else stays as it is.
+
+    The separator after a stretch goes too if the same one stands before it, or nothing does.
+    """
+    data, offsets = text_bytes(texts)
+    at, edge = np.flatnonzero(SPACED[data]), np.zeros(len(gone) + 1, dtype=bool)
+    edge[words.first] = True
+    edge[1:-1] |= gone[1:] != gone[:-1]
+    begin, last = np.flatnonzero(gone & edge[:-1]), np.flatnonzero(gone & edge[1:])
+    a, b = at[words.starts[begin]], at[words.starts[last + 1] - 1] + 1
+    text = np.searchsorted(offsets, a, side="right") - 1
+    b += (b < offsets[text + 1]) & ((a == offsets[text]) | (data[a - 1] == data[np.minimum(b, len(data) - 1)]))
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    change[a] += 1
+    change[b] -= 1
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    raw, bounds = data[kept].tobytes(), np.concatenate([[0], np.cumsum(kept)])[offsets].tolist()
+    return [raw[x:y].decode() for x, y in zip(bounds[:-1], bounds[1:])]
+
+
+def _join_words(words: Words, gone: np.ndarray) -> list[str]:
+    """The words of each text that aren't ``gone``, one space apart."""
+    kept = np.flatnonzero(~gone)
+    raw, edge = words.data.tobytes(), words.starts.tolist()
+    bounds = np.searchsorted(kept, words.first).tolist()
+    kept = kept.tolist()
+    return [b" ".join([raw[edge[w]:edge[w + 1]] for w in kept[a:b]]).decode() for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], layout: bool) -> Iterator[pa.RecordBatch]:
     """Takes the words of repeated spans out of the texts."""
     for batch in _unpacked(batches):
         words = split_words(batch.column("text"))
@@ -196,20 +226,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(change, begin + SPAN, -1)
         gone = np.cumsum(change)[:len(words.starts) - 1] > 0
         removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
-        kept = np.flatnonzero(~gone)
-        raw, edge = words.data.tobytes(), words.starts.tolist()
-        bounds = np.searchsorted(kept, words.first).tolist()
-        kept = kept.tolist()
-        texts = [b" ".join([raw[edge[w]:edge[w + 1]] for w in kept[a:b]]).decode() for a, b in zip(bounds[:-1], bounds[1:])]
+        texts = _cut_out(batch.column("text"), words, gone) if layout else _join_words(words, gone)
         others = [k for k, name in enumerate(batch.schema.names) if name != "spans"]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(k) for k in others), pa.array(words.counts, pa.int64()), pa.array(np.diff(removed), pa.int64()), pa.array(texts, pa.string())],
             [*(batch.schema.names[k] for k in others), "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, layout: bool = False) -> DataFrame:
     """All columns of ``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the words that stay, one space apart.
 
+    With ``layout``, ``kept_text`` has the line breaks, indentation and other white space of the text instead.
+
     Spans are judged on the texts as given, not on what is left of them. A null text has no words, and texts of under
     13 words lose none. Rows without an id lose nothing, and nothing is removed because of them. Ids should be unique:
     rows that share one are cut at the spans of either. Columns of ``docs`` with the new names are replaced.
@@ -217,7 +245,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_words", "n_removed", "kept_text", "spans").withColumn("doc_id", F.col("doc_id").cast("long"))
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
     packed = docs.mapInArrow(_pack, StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in docs.schema.fields]))
-    return packed.join(_repeats(docs, packed), "doc_id", "left").mapInArrow(_cut, schema)
+    return packed.join(_repeats(docs, packed), "doc_id", "left").mapInArrow(lambda batches: _cut(batches, layout), schema)
 
 
 def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

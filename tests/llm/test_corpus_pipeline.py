@@ -29,6 +29,16 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, scratch, tokeni
     assert passage in texts[202] and texts[203].startswith("kept")
 
 
+def test_layout_stays_around_repeated_spans(spark, scratch):
+    # The texts are made up for the test.
+    passage = " ".join(f"licence{k}" for k in range(20))
+    rows = {1: passage, 2: f"def é():\n    return 1\n{passage}\n\ta |  b\n", 3: f"one {passage} two\n\n{passage}", 4: f"{passage}\n    x  y", 5: f" {passage}\n",
+            6: "", 7: None, 8: f"end {passage}\nnext"}
+    docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows.items()], SCHEMA).coalesce(1)
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, scratch).collect()}
+    assert got == {1: passage, 2: "def é():\n    return 1\n\ta |  b\n", 3: "one two\n\n", 4: "    x  y", 6: "", 7: None, 8: "end \nnext"}
+
+
 def test_short_benchmark_items_drop_no_documents(spark, scratch):
     # The texts are made up for the test.
     question = "which of these towns lies north of the river and east of the lake"
