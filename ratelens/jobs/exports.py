@@ -9,28 +9,28 @@ from ratelens.operators import exports
 from ratelens.plans import sql_reports
 from ratelens.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
 from ratelens.sources import prepared
-from ratelens.sources.store import result_path, save_parquet
-from ratelens.sources.tables import read_csv, read_table, replace_table, table_path, write_csv
+from ratelens.sources.store import kept_folder, new_run, result_path, save_parquet
+from ratelens.sources.tables import point_table, read_csv, read_table, replace_table, table_path, write_csv
 
 APPOINTMENTS_TABLE = "spark_catalog.default.appointments"
 
 
 def write_ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Classifies every line once and writes it in one pass, partitioned by its kind.
+    """Classifies every line once and writes a new run below ``output_dir`` in one pass, partitioned by its kind.
 
-    ``<output_dir>/kind=valid`` is the curated table of typed rows and
-    ``<output_dir>/kind=invalid`` the quarantine folder, whose rows keep
-    file_name, line_no and the raw line. Returns both, read back with partition
-    pruning, and a one-row count report, which is kept in ``<output_dir>_counts``.
+    ``lines/kind=valid`` of the run is the curated table of typed rows and ``lines/kind=invalid``
+    the quarantine folder, whose rows keep file_name, line_no and the raw line. Returns both, read
+    back with partition pruning, and a one-row count report, which is kept in ``counts``.
     """
-    c = exports.classify_lines(exports.data_lines(lines))
-    c.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
-    back = spark.read.schema(c.schema).parquet(output_dir)
+    c, run = exports.classify_lines(exports.data_lines(lines)), new_run(output_dir)
+    c.write.partitionBy("kind").parquet(f"{run}/lines")
+    back = spark.read.schema(c.schema).parquet(f"{run}/lines")
     curated = exports.parsed_rows(back)
     bad = exports.invalid_lines(back)
     counts = back.groupBy().agg(F.count_if(F.col("kind") == "valid").alias("valid_lines"),
                                 F.count_if(F.col("kind") == "invalid").alias("invalid_lines"))
-    return {"curated": curated, "quarantine": bad, "counts": save_parquet(counts, f"{output_dir}_counts")}
+    counts.write.parquet(f"{run}/counts")
+    return {"curated": curated, "quarantine": bad, "counts": spark.read.schema(counts.schema).parquet(f"{run}/counts")}
 
 
 def ingest_export_csv(spark, tables_dir):
@@ -56,7 +56,7 @@ def merge_export_lines(spark, tables_dir):
 
 def export_appointments_csv(spark, tables_dir):
     """Writes the seven-column export as headered CSV sorted by date, returns it read back."""
-    path = result_path(spark, tables_dir, "exports", "appointments_csv")
+    path = new_run(result_path(spark, tables_dir, "exports", "appointments_csv"))
     df = read_table(spark, tables_dir, "appointments").select(*EXPORT_COLUMNS)
     # The hash splits busy days over several files and keeps the rows in date order.
     write_csv(df.orderBy("scheduled_date", F.xxhash64("appointment_id", "outcome_status")), path)
@@ -70,8 +70,10 @@ def replace_appointments_table(spark, tables_dir):
 
 
 def _loaded_table(spark: SparkSession, tables_dir: str) -> str:
-    """Loads the appointments, so that SQL runs over the table by its name, and returns the name."""
-    replace_appointments_table(spark, tables_dir)
+    """Lets the named table hold the appointments, which are copied only if their files have changed, and returns its name."""
+    folder = kept_folder(spark, ["tables", "appointments"], [table_path(tables_dir, "appointments")],
+                         lambda: read_table(spark, tables_dir, "appointments"))
+    point_table(spark, APPOINTMENTS_TABLE, folder)
     return APPOINTMENTS_TABLE
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.operators import quality
-from ratelens.sources.store import result_path, save_parquet
+from ratelens.sources.store import new_run, result_path, save_parquet
 from ratelens.sources.tables import read_table
 
 
@@ -17,21 +17,23 @@ def _tables(spark, tables_dir):
 
 def split_quality(spark: SparkSession, appointments: DataFrame, centers: DataFrame, types: DataFrame,
                   output_dir: str) -> dict[str, DataFrame]:
-    """Writes checked rows once, partitioned into clean and quarantined folders.
+    """Writes checked rows once, as a new run below ``output_dir``, partitioned into clean and quarantined folders.
 
-    One pass over the fact rows produces both outputs; the quarantined folder
-    keeps every column plus ``reasons``. Returns the two folders read back and a
-    one-row count report, which is kept in ``<output_dir>_counts``.
+    One pass over the fact rows produces both outputs in ``rows`` of the run; the quarantined
+    folder keeps every column plus ``reasons``. Returns the two folders read back and a
+    one-row count report, which is kept in ``counts``.
     """
+    run = new_run(output_dir)
     checked = quality.with_checks(appointments, centers, types)
     staged = checked.withColumn("quality", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
-    staged.write.mode("overwrite").partitionBy("quality").parquet(output_dir)
-    back = spark.read.schema(staged.schema).parquet(output_dir)
+    staged.write.partitionBy("quality").parquet(f"{run}/rows")
+    back = spark.read.schema(staged.schema).parquet(f"{run}/rows")
     clean = back.where(F.col("quality") == "clean").drop("quality", "reasons")
     bad = back.where(F.col("quality") == "quarantined").drop("quality")
     counts = back.groupBy().agg(F.count_if(F.col("quality") == "clean").alias("clean_rows"),
                                 F.count_if(F.col("quality") == "quarantined").alias("quarantined_rows"))
-    return {"clean": clean, "quarantined": bad, "counts": save_parquet(counts, f"{output_dir}_counts")}
+    counts.write.parquet(f"{run}/counts")
+    return {"clean": clean, "quarantined": bad, "counts": spark.read.schema(counts.schema).parquet(f"{run}/counts")}
 
 
 def quarantine_bad_appointments(spark, tables_dir):

@@ -44,7 +44,7 @@ GROUP BY 1
 CENTER_DAY_UTILIZATION_SQL = f"""
 SELECT center_id, scheduled_date, COUNT(*) AS n, COUNT({U}) AS measured, AVG({U}) AS avg_utilization_pct,
        MIN({U}) AS min_utilization_pct, MAX({U}) AS max_utilization_pct,
-       CASE WHEN COUNT({U}) > 0 THEN CAST(count_if({U} > 80) AS BIGINT) END AS n_above_80
+       CAST(count_if({U} > 80) AS BIGINT) AS n_above_80
 FROM appointments WHERE center_id IS NOT NULL GROUP BY 1, 2
 """
 
@@ -102,17 +102,16 @@ def window_rates(df: DataFrame, as_of: dt.date | str = "2026-05-30", days: int =
 def center_day_utilization(df: DataFrame, threshold: float = 80.0) -> DataFrame:
     """Utilization mean, extremes and count above ``threshold`` per (center, day); NaN ignored.
 
-    With no measured value on a day, every statistic, the count above the
-    threshold included, is null.
+    With no measured value on a day, the count above the threshold is 0 and the
+    mean and extremes are null.
     """
     u = nan_to_null("technician_utilization_pct")
     g = (df.where(F.col("center_id").isNotNull()).select("center_id", "scheduled_date", u.alias("u"))
          .groupBy("center_id", "scheduled_date")
          .agg(F.count(F.lit(1)).alias("n"), F.count("u").alias("measured"),
               F.avg("u").alias("avg_utilization_pct"), F.min("u").alias("min_utilization_pct"),
-              F.max("u").alias("max_utilization_pct"), F.count_if(F.col("u") > threshold).alias("__above")))
-    above = F.when(F.col("measured") > 0, F.col("__above")).alias("n_above_80")
-    return g.select(*[c for c in g.columns if c != "__above"], above).orderBy("center_id", "scheduled_date")
+              F.max("u").alias("max_utilization_pct"), F.count_if(F.col("u") > threshold).alias("n_above_80")))
+    return g.orderBy("center_id", "scheduled_date")
 
 
 def high_workload_exposure(df: DataFrame, threshold: float = 80.0) -> DataFrame:

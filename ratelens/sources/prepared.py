@@ -1,6 +1,6 @@
 """Prepared appointments: derived per-row columns kept as a table, built anew when the source changes.
 
-The prepared rows are written to a folder named after the source and its state, so any session
+The prepared rows are written to a folder for each state of the source files, so any session
 finds them again, and frames that read an older state stay valid.
 """
 
@@ -13,7 +13,7 @@ from ratelens.functions.binning import band_equal_width, bucket_left_closed, buc
 from ratelens.functions.columns import is_cancelled, nan_to_null
 from ratelens.functions.sql_text import BAND, BUCKET, U
 from ratelens.schema import EXPORT_COLUMNS
-from ratelens.sources.store import job_path, source_key
+from ratelens.sources.store import kept_folder
 from ratelens.sources.tables import read_appointments
 
 
@@ -42,17 +42,6 @@ def prepare(df: DataFrame) -> DataFrame:
     )
 
 
-def source_signature(spark: SparkSession, path: str) -> str:
-    """State of a file or folder: total size, number of files, and when it or its list of files last changed.
-
-    Three requests to the file system, however many files there are.
-    """
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
-
-
 class PreparedAppointments:
     """Keeps the prepared rows of one appointments source current."""
 
@@ -62,13 +51,13 @@ class PreparedAppointments:
         self.builds = 0
 
     def get(self) -> DataFrame:
-        folder = job_path(self.spark, "prepared", source_key(self.path, source_signature(self.spark, self.path)))
-        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
         rows = prepare(read_appointments(self.spark, self.path))
-        if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
-            rows.write.mode("overwrite").parquet(folder)
+
+        def build() -> DataFrame:
             self.builds += 1
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            return rows
+
+        return self.spark.read.schema(rows.schema).parquet(kept_folder(self.spark, ["prepared"], [self.path], build))
 
 
 def load_prepared(spark: SparkSession, path: str) -> DataFrame:

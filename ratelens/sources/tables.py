@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.schema import APPOINTMENTS, EXPORT_SCHEMA, TABLE_SCHEMAS
+from ratelens.sources.store import job_path, new_run
 
 
 # Reference SQL (DuckDB): the loaded row count and the seven-column export layout.
@@ -66,7 +67,7 @@ def read_appointments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a headered CSV folder, replacing earlier output.
+    """Writes a headered CSV folder.
 
     Fields with a comma, quote or line break are quoted with inner quotes
     doubled; null is an empty field. Surrounding spaces are written as they are.
@@ -83,17 +84,24 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Lets the named catalog table hold the Parquet files in ``path``. What was read from the table before stays readable."""
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replaces the named catalog table as a whole and reports the loaded row count.
 
-    With ``path`` the table's files live there (an external table), so a new
-    session can replace a table whose files an earlier session left behind. The
-    count is read back from the written table, so it is the number of rows that
-    landed, repeated rows included.
+    The rows become a new run below ``path``. The count is read back from the table, so it is
+    the number of rows that landed, repeated rows included.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
     spark = df.sparkSession
+    run = new_run(path or job_path(spark, "tables", name))
+    df.write.parquet(run)
+    point_table(spark, name, run)
     return spark.sql(f"SELECT CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}")

@@ -247,6 +247,16 @@ def test_prepared_rows_rebuild_when_source_changes(spark, scratch):
     assert keeper.get().count() == first and keeper.builds == 1
     base.limit(10).write.mode("append").parquet(src)
     assert keeper.get().count() == first + 10 and keeper.builds == 2
+    # Another file of the same size in the place of one, with the folder's time as it was.
+    times = os.stat(src)
+    (name, *_) = [f for f in os.listdir(src) if f.startswith("part-")]
+    with open(os.path.join(src, name), "r+b") as file:
+        whole = file.read()
+        file.seek(0)
+        file.write(whole)
+    os.utime(os.path.join(src, name), (times.st_atime, times.st_mtime + 60))
+    os.utime(src, (times.st_atime, times.st_mtime))
+    assert keeper.get().count() == first + 10 and keeper.builds == 3
 
 
 def test_consecutive_pairs_split_matches_plain_window(spark):

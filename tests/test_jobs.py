@@ -2,18 +2,41 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import data_dir
-from ratelens.jobs import exports, quality, reports
+from ratelens.jobs import exports, feeds, quality, reports
+from ratelens.jobs import models as model_jobs
 from ratelens.operators import models, rates
 from ratelens.operators.exports import classify_lines
 from ratelens.schema import EXPORT_COLUMNS
-from ratelens.sources.store import result_path
+from ratelens.sources.store import latest_run, result_path
 from ratelens.sources.tables import read_table, write_csv
 from test_edge_cases import appointments
 
 
+@pytest.mark.parametrize("job", [
+    reports.rate_by_center, reports.dashboard_report, reports.segment_cube, exports.ingest_export_csv, exports.merge_export_lines,
+    exports.export_appointments_csv, exports.replace_appointments_table, exports.sql_query_table, exports.sql_rate_by_center,
+    quality.quarantine_bad_appointments, quality.validate_appointments, quality.latest_appointment_snapshot,
+    feeds.upsert_status_changes, model_jobs.predict_cancel_risk], ids=lambda job: job.__name__)
+def test_a_result_stays_readable_when_the_job_runs_again(spark, job):
+    first = job(spark, data_dir("sf0.001"))
+    second = job(spark, data_dir("sf0.001"))
+    assert first.count() == second.count() > 0
+
+
+def test_sql_reports_follow_their_source(spark, scratch):
+    rows = read_table(spark, data_dir("sf0.001"), "appointments")
+    rows.write.parquet(f"{scratch}/appointments.parquet")
+    by_center, by_bucket = exports.sql_rate_by_center(spark, scratch), exports.sql_rate_by_bucket(spark, scratch)
+    total = rows.count()
+    rows.limit(10).write.mode("append").parquet(f"{scratch}/appointments.parquet")
+    assert exports.sql_rate_by_bucket(spark, scratch).agg(F.sum("num_appointments")).first()[0] == total + 10
+    assert by_bucket.agg(F.sum("num_appointments")).first()[0] == total and by_center.count() > 0
+
+
 def test_results_of_two_sources_are_both_readable(spark):
     first = reports.rate_by_center(spark, data_dir("sf0.001"))
     total = first.agg(F.sum("n")).first()[0]
@@ -32,9 +55,9 @@ def test_long_quoted_fields_are_parsed_and_unbalanced_ones_are_not(spark):
 def test_counts_are_written_beside_split_rows(spark):
     folder = data_dir("sf0.001")
     valid = exports.ingest_export_csv(spark, folder).count()
-    assert spark.read.parquet(result_path(spark, folder, "ingest", "lines") + "_counts").first()["valid_lines"] == valid
+    assert spark.read.parquet(latest_run(spark, result_path(spark, folder, "ingest", "lines"), "counts")).first()["valid_lines"] == valid
     bad = quality.quarantine_bad_appointments(spark, folder).count()
-    counts = spark.read.parquet(result_path(spark, folder, "quality", "checked_appointments") + "_counts").first()
+    counts = spark.read.parquet(latest_run(spark, result_path(spark, folder, "quality", "checked_appointments"), "counts")).first()
     assert counts["quarantined_rows"] == bad and sum(counts) == read_table(spark, folder, "appointments").count()
 
 
@@ -52,7 +75,7 @@ def test_csv_export_splits_days_and_keeps_their_order(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    path = result_path(spark, folder, "exports", "appointments_csv").removeprefix("file:")
+    path = latest_run(spark, result_path(spark, folder, "exports", "appointments_csv")).removeprefix("file:")
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     assert len(files) > out.select("scheduled_date").distinct().count()
     spans = (out.groupBy(F.input_file_name().alias("file")).agg(F.min("scheduled_date"), F.max("scheduled_date")).orderBy("file").collect())
