@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from ratelens.sources import prepared
 from ratelens.sources.store import kept_folder, new_run, result_path, save_parquet
 from ratelens.sources.tables import point_table, read_csv, read_table, replace_table, table_path, write_csv
 
+log = logging.getLogger(__name__)
+
 APPOINTMENTS_TABLE = "spark_catalog.default.appointments"
 
 
@@ -90,5 +94,14 @@ def sql_query_table(spark, tables_dir, sql: str | None = None):
     return spark.sql((sql or sql_reports.CHANNEL_STATUS).format(table=_loaded_table(spark, tables_dir)))
 
 
+def report_export_files(spark, tables_dir):
+    """Loads the valid rows of all export files into the named table, in place of what it held, and reports from it by SQL."""
+    lines = read_table(spark, tables_dir, "export_lines")
+    rows = write_ingest(spark, lines, result_path(spark, tables_dir, "reports", "export_lines"))["curated"].select(*EXPORT_COLUMNS)
+    loaded = replace_table(rows, APPOINTMENTS_TABLE, result_path(spark, tables_dir, "tables", "export_files")).first()["row_count"]
+    log.info("%s holds %d rows of export files", APPOINTMENTS_TABLE, loaded)
+    return sql_reports.report_export_files(spark, APPOINTMENTS_TABLE)
+
+
 def prepared_appointments(spark, tables_dir):
     return prepared.load_prepared(spark, table_path(tables_dir, "appointments"))

@@ -55,6 +55,12 @@ def rate_pivot(spark, tables_dir):
     return rates.rate_pivot(rates.rate_cells(_appointments(spark, tables_dir)))
 
 
+def reliable_rate_pivot(spark, tables_dir):
+    """The type x bucket matrix of rates without those that fewer than 30 appointments stand behind."""
+    cells = rates.rate_cells(_appointments(spark, tables_dir))
+    return rates.rate_pivot(filters.mask_low_support(cells, "cancellation_rate_pct"))
+
+
 def count_pivot(spark, tables_dir):
     return rates.count_pivot(rates.rate_cells(_appointments(spark, tables_dir)))
 
@@ -126,9 +132,11 @@ def severity_by_center(spark, tables_dir):
 
 
 def dashboard_report(spark, tables_dir, selection=None):
-    """Writes the selection's segment cube once, then builds every dashboard section from it."""
+    """Writes the selection's segment cube once, then builds every dashboard section from it. An empty selection is no report."""
     chosen = _selection(selection)
     sel = filters.filter_segments(_appointments(spark, tables_dir), chosen)
+    if not filters.has_rows(sel):
+        return spark.createDataFrame([], reports.DASHBOARD_SCHEMA)
     path = result_path(spark, tables_dir, "dashboard", "cube", source_key(repr(sorted(chosen.items()))))
     cube = save_parquet(cube_plan.segment_cube(sel), path)
     return reports.dashboard_report(sel, cube=cube)

@@ -86,10 +86,10 @@ def _offer(status: Column, time: Column, priority: int, change_id: Column, sourc
                     status.alias("status"), source.alias("source"), change_id.alias("change_id"))
 
 
-def export_offers(appointments: DataFrame) -> DataFrame:
-    """Each export row offers its status at exported_at with the lowest priority."""
+def export_offers(appointments: DataFrame, *columns: Column) -> DataFrame:
+    """Each export row offers its status at exported_at with the lowest priority. Further ``columns`` are kept beside it."""
     return appointments.select(
-        "appointment_id",
+        "appointment_id", *columns,
         _offer(F.col("outcome_status"), F.col("exported_at"), 0, F.lit(None).cast("long"),
                F.lit(EXPORT_SOURCE)).alias("offer"),
         F.lit(True).alias("known"))

@@ -113,17 +113,20 @@ _LEVEL_SETS = {
 }
 
 
-def levels(cube: DataFrame) -> DataFrame:
+def levels(cube: DataFrame, scope: str | None = None) -> DataFrame:
     """Cube rows re-aggregated at the cell, bucket, channel, band and overall levels.
 
     Adds ``level``, the rounded rate ``rate_r``, the unrounded ``rate_u`` and the
     bucket ordinal. The input is the cube, so the Expand runs on aggregated rows.
+    With a ``scope``, all levels are given for each of its values, and for all rows with a null.
     """
-    sets = [[F.col(c) for c in cols] for cols in _LEVEL_SETS.values()]
-    g = cube.groupingSets(sets, *_LEVEL_DIMS).agg(
+    scopes = [[], [scope]] if scope else [[]]
+    dims = scopes[-1] + _LEVEL_DIMS
+    sets = [[F.col(c) for c in own + cols] for own in scopes for cols in _LEVEL_SETS.values()]
+    g = cube.groupingSets(sets, *dims).agg(
         F.sum("n").alias("n"), F.sum("n_cancelled").alias("n_cancelled"),
         F.sum("util_sum").alias("util_sum"), F.sum("util_count").alias("util_count"),
-        F.grouping_id(*_LEVEL_DIMS).alias("__gid"))
+        F.grouping_id(*dims).bitwiseAND((1 << len(_LEVEL_DIMS)) - 1).alias("__gid"))
     level = None
     for name, cols in _LEVEL_SETS.items():
         gid = sum(1 << (len(_LEVEL_DIMS) - 1 - i) for i, d in enumerate(_LEVEL_DIMS) if d not in cols)
@@ -260,6 +263,25 @@ def kpi_report(cube: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
     )
 
 
+def scorecards(cube: DataFrame, scope: str = "service_center") -> DataFrame:
+    """Every headline number for each value of ``scope`` and, with a null there, for all rows.
+
+    All levels of all scopes come from one grouping-sets aggregate over the cube, and each scope
+    is then one group, so nothing is computed once per center.
+    """
+    s = levels(cube, scope).groupBy(scope).agg(*_overall(), _top_cell(MIN_CELL_N).alias("__top"), *_workload(MIN_BUCKET_N),
+                                               *_channels()).where(F.col("__total") > 0)
+    rate, w = percent("__cancelled", "__total"), _workload_columns()
+    return s.select(
+        scope, F.col("__total").alias("total_appointments"), rate.alias(RATE), severity(rate).alias("severity"),
+        (F.col("__util_sum") / F.col("__util_count")).alias("avg_utilization_pct"),
+        F.col("__top.type").alias("top_type"), F.col("__top.bucket").alias("top_bucket"), F.col("__top.rate").alias("top_rate_pct"),
+        F.when(F.col("__low_any").isNotNull(), w["rises"]).alias("rises"),
+        w["low_rate_pct"].alias("low_rate_pct"), w["high_rate_pct"].alias("high_rate_pct"),
+        F.col("__worst_ch.channel").alias("worst_channel"), F.col("__worst_ch.rate").alias("worst_rate_pct"),
+        F.col("__best_ch.channel").alias("best_channel"), F.col("__best_ch.rate").alias("best_rate_pct"))
+
+
 def _pct1(c: Column) -> Column:
     """One-decimal text of a rate, rounded half to even before formatting."""
     return F.format_string("%.1f", round_half_even(c, 1))
@@ -374,7 +396,7 @@ def severity_by_center(df: DataFrame) -> DataFrame:
                       severity(rate).alias("severity")).orderBy(F.desc(RATE), "service_center")
 
 
-DASHBOARD_COLUMNS = ["section", "position", "label", "detail", "n", "value", "flag", "text"]
+DASHBOARD_SCHEMA = "section string, position int, label string, detail string, n long, value double, flag boolean, text string"
 
 
 def _section(df: DataFrame, section: str, order: Sequence[Column], label: Column, detail: Column,

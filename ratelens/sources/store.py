@@ -72,15 +72,15 @@ def save_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
-def source_state(spark: SparkSession, path: str) -> str:
-    """Changes whenever a file below ``path`` is added, removed or replaced. Spark lists the files; none is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file below one of the paths is added, removed or replaced. Spark lists the files; none is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return "-".join(map(str, files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
 
 
 def kept_folder(spark: SparkSession, parts: list[str], sources: list[str], build: Callable[[], DataFrame]) -> str:
     """The folder with the rows of ``build``, which are written once for each state of the source files."""
-    path = job_path(spark, *parts, source_key(__version__, *sources, *(source_state(spark, source) for source in sources)))
+    path = job_path(spark, *parts, source_key(__version__, *sources, source_state(spark, *sources)))
     found = latest_run(spark, path)
     if found is None:
         found = new_run(path)
