@@ -137,6 +137,7 @@ class Encoder(TextEncoder):
         for token, k in vocabulary.ids.items():
             self.matcher.add_word(token.decode("latin-1"), k)
         self.matcher.make_automaton()
+        self.reach = max(map(len, vocabulary.ids))
         # The longest other token that a token starts with; every byte is a token, so only bytes have none.
         self.shorter = {k: next((vocabulary.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in vocabulary.ids), None)
                         for token, k in vocabulary.ids.items()}
@@ -155,7 +156,8 @@ class Encoder(TextEncoder):
         if whole is not None:
             return [whole]
         letters, tokens = word.decode("latin-1"), self.vocabulary.tokens
-        longest = lambda place: next(self.matcher.iter_long(letters, place))[1]
+        # No token reaches further, and a search takes in all the text that it is given.
+        longest = lambda place: next(self.matcher.iter_long(letters[place:place + self.reach]))[1]
         taken, place, dead = [], 0, set()
         token = longest(0) if word else None
         while place < len(word):

@@ -1,4 +1,5 @@
 import os
+import time
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -27,6 +28,12 @@ def test_tokens_and_counts_equal_the_library(text):
     assert count_batch(TRANSDUCER, pa.array([text])).tolist() == [len(tokens_of(text))]
 
 
+def test_a_long_word_takes_time_in_proportion():
+    began = time.process_time()
+    assert len(ENCODER.encode("abcdefghij" * 40_000)) == len(tokens_of("abcdefghij" * 40_000))
+    assert time.process_time() - began < 10
+
+
 def test_round_trip_and_counts_of_whole_documents(spark):
     texts = [None, "", " ", "The cat's hat", "naïve 東京 🙂", "x" * 50000, "thing and other words " * 20000, "<|endoftext|>a"]
     docs = spark.createDataFrame([(None if i == 3 else i, t, 0) for i, t in enumerate(texts)], DOCS)
