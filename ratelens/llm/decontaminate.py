@@ -2,7 +2,8 @@
 
 In every window of neighbouring k-grams the one with the smallest hash is kept as a fingerprint. Two texts
 that share a long enough span share a window, and so a fingerprint. Where a document's fingerprint is also one
-of the benchmark's, the match is extended word by word in both directions, which settles what is really shared.
+of the benchmark's, the match is extended word by word in both directions, which settles what is really shared. As
+every shared span has a fingerprint of its own, no match has to be extended further than one span reaches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.checkpoints import checkpoint
-from ratelens.llm.words import ALPHANUMERIC, chunks, gram_hashes, gram_places, split_words, word_hashes
+from ratelens.llm.words import ALPHANUMERIC, chunks, gram_hashes, gram_places, mix, split_words, word_hashes
 
 #: Words in a row that count as a benchmark passage; a shorter item counts as a whole.
 SPAN = 10
@@ -56,6 +57,17 @@ class Block:
     prints: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
+def _surroundings(hashes: np.ndarray, first: np.ndarray, places: np.ndarray, span: int) -> np.ndarray:
+    """A hash of the item that each place lies in and of all words there that a span around the place can reach."""
+    item = np.searchsorted(first, places, side="right") - 1
+    found = mix(item.astype(np.uint64))
+    for step in range(1 - span, span):
+        at = places + step
+        inside = (at >= first[item]) & (at < first[item + 1])
+        found = mix(found ^ np.where(inside, hashes[np.where(inside, at, 0)], np.uint64(0)))
+    return found
+
+
 def index_items(ids: list[str | None], texts: list[str | None], shortest: int = 1) -> Block:
     """Items of ``SPAN`` words or more are indexed together, shorter ones by their length if they have ``shortest`` words."""
     words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
@@ -63,19 +75,22 @@ def index_items(ids: list[str | None], texts: list[str | None], shortest: int =
     for span in np.unique(spans[spans >= shortest]).tolist():
         places, found = winnow(hashes, words.first, span)
         own = spans[np.searchsorted(words.first, places, side="right") - 1] == span
-        order = np.argsort(found[own], kind="stable")
-        prints[span] = found[own][order], places[own][order]
+        places, found = places[own], found[own]
+        # Places of an item with the same words around them lead to the same matches, so one of them is enough.
+        one = np.unique(_surroundings(hashes, words.first, places, span), return_index=True)[1]
+        one = one[np.lexsort((places[one], found[one]))]
+        prints[span] = found[one], places[one]
     return Block(ids, hashes, words.first, prints)
 
 
-def _extend(hashes: np.ndarray, first: np.ndarray, place: np.ndarray, block: Block, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """How far each match of a document's place with a benchmark place reaches: text, start and end in the document, item."""
+def _extend(hashes: np.ndarray, first: np.ndarray, place: np.ndarray, block: Block, at: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """How far each match of a document's place with a benchmark place reaches, up to a span: text, start and end in the document, item."""
     text = np.searchsorted(first, place, side="right") - 1
     item = np.searchsorted(block.first, at, side="right") - 1
     reach = []
     for step, room in ((-1, np.minimum(place - first[text], at - block.first[item])),
                        (1, np.minimum(first[text + 1] - place, block.first[item + 1] - at) - 1)):
-        far, active = np.zeros(len(place), dtype=np.int64), np.arange(len(place))
+        room, far, active = np.minimum(room, span - 1), np.zeros(len(place), dtype=np.int64), np.arange(len(place))
         while len(active := active[far[active] < room[active]]):
             move = step * (far[active] + 1)
             active = active[hashes[place[active] + move] == block.hashes[at[active] + move]]
@@ -102,7 +117,7 @@ def find_passages(texts: pa.Array, block: Block) -> tuple[np.ndarray, np.ndarray
             place, at = own[print_of], places[begin[print_of] + match - edges[print_of]]
             # A match can be chance, one word apart or a hash of two grams, so the first word is compared too.
             same = hashes[place] == block.hashes[at]
-            hits = np.stack(_extend(hashes, words.first, place[same], block, at[same]))
+            hits = np.stack(_extend(hashes, words.first, place[same], block, at[same], span))
             text, start, end, item = hits[:, hits[2] - hits[1] >= span]
             np.add.at(change, start, 1)
             np.add.at(change, end, -1)

@@ -1,4 +1,5 @@
 import re
+import time
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -43,6 +44,16 @@ def test_passages_match_brute_force_in_one_block_and_in_many(spark):
     assert mark_passages(frame.limit(0), benchmark).count() == 0
 
 
+def test_repetitive_texts_and_items_take_little_time():
+    texts = ["0 " * 8000, "1 " + "0 " * 9 + "1", "0 " * 10 + "1 2 " * 40]
+    began = time.process_time()
+    block = decontaminate.index_items(["a", "b"], ["0 " * 800, "2 1 " * 30 + "0"])
+    first, inside, text, item = decontaminate.find_passages(pa.array(texts), block)
+    assert time.process_time() - began < 5
+    assert [inside[a:b].sum() for a, b in zip(first[:-1], first[1:])] == [8000, 0, 90]
+    assert sorted(zip(text.tolist(), item.tolist())) == [(0, 0), (2, 0), (2, 1)]
+
+
 def test_a_phrase_of_many_items_that_a_text_repeats_is_matched_in_slices(monkeypatch):
     extend, sizes = decontaminate._extend, []
     monkeypatch.setattr(decontaminate, "_extend", lambda *args: sizes.append(len(args[2])) or extend(*args))
