@@ -3,7 +3,8 @@
 Two alike sets must share one of their rarest n-grams, so documents that share none there are never compared. What
 remains falls into small clusters. In each, the n-gram sets are stored in a prefix tree, common n-grams first, and
 every set walks the tree once: overlaps with a stretch that many sets share are counted once, and a branch is left as
-soon as the n-grams that remain can't make up the overlap that is needed.
+soon as the n-grams that remain can't make up the overlap that is needed. N-grams of one set alone come last and never
+count, so pages that share a template but not enough else are told apart where the template ends.
 """
 
 from __future__ import annotations
@@ -118,13 +119,13 @@ class Node:
 
 
 class PrefixTree:
-    """Sets of n-gram ranks in a prefix tree, and the groups of alike sets among them."""
+    """Sets of n-gram ranks in a prefix tree, and the groups of alike sets among them. Only ranks below ``shared`` are in several sets."""
 
-    def __init__(self, sets: list[np.ndarray], n_ranks: int):
+    def __init__(self, sets: list[np.ndarray], n_ranks: int, shared: int):
         self.sets, self.group = sets, list(range(len(sets)))
         self.root = Node(np.zeros(0, dtype=np.int64), 0, len(sets[0]) if sets else 0)
         self.root.mixed = True
-        self.held = np.zeros(n_ranks, dtype=bool)
+        self.held, self.shared = np.zeros(n_ranks, dtype=bool), shared
 
     def find(self, k: int) -> int:
         while self.group[k] != k:
@@ -141,18 +142,20 @@ class PrefixTree:
     def join(self, k: int) -> None:
         """Link set k with every alike set in the tree that isn't in its group yet."""
         own = self.sets[k]
+        shared = int(np.searchsorted(own, self.shared))
         self.held[own] = True
         stack = [(self.root, 0, 0)]
         while stack:
             node, overlap, depth = stack.pop()
             if self._settled(node, k):
                 continue
+            left = shared
             if len(node.grams):
                 overlap += int(np.count_nonzero(self.held[node.grams]))
                 depth += len(node.grams)
-                left = len(own) - int(np.searchsorted(own, node.grams[-1], side="right"))
-                if not self._alike(overlap + min(left, node.most - depth), len(own), node.least):
-                    continue
+                left -= int(np.searchsorted(own[:shared], node.grams[-1], side="right"))
+            if not self._alike(overlap + min(left, node.most - depth), len(own), node.least):
+                continue
             if node.end is not None and self._alike(overlap, len(own), len(self.sets[node.end])):
                 self.group[self.find(node.end)] = self.find(k)
             # Branches that begin with an n-gram of the set are popped first: they are likelier to be alike.
@@ -198,7 +201,7 @@ def group_alike(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
         same.append(distinct.setdefault(own.tobytes(), len(sets)))
         if same[-1] == len(sets):
             sets.append(own)
-    tree = PrefixTree(sets, len(count))
+    tree = PrefixTree(sets, len(count), int((count > 1).sum()))
     for k in range(len(sets)):
         if len(sets[k]):
             if k:
