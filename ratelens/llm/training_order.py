@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm.bpe import TOKENIZER, Vocabulary, load_vocabulary
+from ratelens.llm.bpe import TOKENIZER, Vocabulary, load_vocabulary, shared_encoder
 from ratelens.llm.words import chunks
 from ratelens.sources.store import job_path
 
@@ -58,6 +59,14 @@ def token_type(vocabulary: Vocabulary) -> np.dtype:
     return np.dtype("<u2" if len(vocabulary.tokens) <= 1 << 16 else "<u4")
 
 
+def _encode(text: str, library: tiktoken.Encoding, shared) -> np.ndarray:
+    """The tokens of a text. The library gives up on very long runs of white space; the slower encoder gives the same ids for them."""
+    try:
+        return library.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return shared_encoder(shared).encode(text)
+
+
 def _packer(shared, length: int):
     """Cuts a task's texts into sequences. Gives the task, the place in it, the tokens, how many aren't padding, and the texts' ids."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +98,7 @@ def _packer(shared, length: int):
         for batch in chunks(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 if text:
-                    tokens += [library.encode_to_numpy(text, allowed_special="all").astype(kind), end]
+                    tokens += [_encode(text, library, shared).astype(kind), end]
                     ids.append(doc_id)
                     edges.append(edges[-1] + len(tokens[-2]) + 1)
             yield from cut(last=False)
@@ -117,6 +126,18 @@ def _placer(counts: dict[int, int], key: int, per_shard: int):
     return place
 
 
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Files are split in the same way throughout, whatever executors come and go. Spark would go by the cores it has just then."""
+    name = "spark.sql.leafNodeDefaultParallelism"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
 def write_training_order(docs: DataFrame, vocabulary: Vocabulary, path: str, key: int = 1, length: int = LENGTH,
                          per_shard: int = PER_SHARD) -> DataFrame:
     """Write all sequences below ``path`` and return where each went: ``slot``, ``shard``, ``byte_offset``, ``n_tokens``, ``doc_ids``.
@@ -124,8 +145,14 @@ def write_training_order(docs: DataFrame, vocabulary: Vocabulary, path: str, key
     File number s of ``path/shards`` holds slots from ``s * per_shard`` on. A sequence is ``length`` tokens and a line
     break; tokens are little-endian and of ``token_type``. ``n_tokens`` leaves out the end tokens that fill up a task's last
     sequence. Null and empty texts aren't written. The same table, key and settings give the same files. Sequences are
-    counted first and then made again, which takes less room than to keep them twice.
+    counted first and then made again, which takes less room than to keep them twice. So ``docs`` should come straight
+    from files: after a join or another shuffle its rows may come in another order the second time.
     """
+    with _same_splits(docs.sparkSession):
+        return _write_training_order(docs, vocabulary, path, key, length, per_shard)
+
+
+def _write_training_order(docs: DataFrame, vocabulary: Vocabulary, path: str, key: int, length: int, per_shard: int) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
