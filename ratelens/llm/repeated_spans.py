@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from ratelens.llm.columns import set_aside
 from ratelens.llm.fm_index import FmIndex
 from ratelens.llm.words import SPACED, Words, chunks, gram_hashes, gram_places, hash_slices, split_words, text_bytes, word_hashes
 
@@ -242,10 +243,14 @@ def remove_repeated_spans(docs: DataFrame, layout: bool = False) -> DataFrame:
     13 words lose none. Rows without an id lose nothing, and nothing is removed because of them. Ids should be unique:
     rows that share one are cut at the spans of either. Columns of ``docs`` with the new names are replaced.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text", "spans").withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.drop("n_words", "n_removed", "kept_text")
+    columns, (docs, own_names) = docs.columns, set_aside(docs)
+    # The join below puts the id first.
+    docs = docs.select("doc_id", *(name for name in docs.columns if name != "doc_id")).withColumn("doc_id", F.col("doc_id").cast("long"))
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
     packed = docs.mapInArrow(_pack, StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in docs.schema.fields]))
-    return packed.join(_repeats(docs, packed), "doc_id", "left").mapInArrow(lambda batches: _cut(batches, layout), schema)
+    return packed.join(_repeats(docs, packed), "doc_id", "left").mapInArrow(lambda batches: _cut(batches, layout), schema).withColumnsRenamed(own_names).select(
+        *columns, "n_words", "n_removed", "kept_text")
 
 
 def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

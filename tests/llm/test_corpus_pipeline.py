@@ -29,6 +29,17 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, scratch, tokeni
     assert passage in texts[202] and texts[203].startswith("kept")
 
 
+def test_stages_hand_on_columns_of_any_name(spark, scratch):
+    names = ["anchors", "spans", "n_words", "kept_text", "items", "quality_score", "hit_words", "component_id", "n_removed", "n_shingles"]
+    texts = ["one text of many words that nobody else has", "and another " * 20, None]
+    write_tables(spark, f"{scratch}/names", list(enumerate(texts)), [(0, 1, 0), (1, 1, 0)], [(1, "no such question " * 5)])
+    docs = spark.read.parquet(f"{scratch}/names/documents.parquet").selectExpr("*", *(f"'{name}' AS {name}" for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, f"{scratch}/names")
+        assert got.columns == docs.columns
+        assert [tuple(r) for r in got.select(*names).collect()] == [tuple(names)] * 3
+
+
 def test_layout_stays_around_repeated_spans(spark, scratch):
     # The texts are made up for the test.
     passage = " ".join(f"licence{k}" for k in range(20))
