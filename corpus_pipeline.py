@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.bpe import TOKENIZER, encode_documents, load_vocabulary
+from ratelens.llm.columns import set_aside
 from ratelens.llm.decontaminate import SPAN, mark_passages
 from ratelens.llm.near_copies import near_copies
 from ratelens.llm.quality import THRESHOLD, learn_quality, score_documents
@@ -33,9 +35,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the spans that an earlier one has. Those that keep no word go; the rest of a text stays as it is."""
-    cut = remove_repeated_spans(docs, layout=True).where("n_removed = 0 OR n_removed < n_words")
+    aside, own_names = set_aside(docs)
+    cut = remove_repeated_spans(aside, layout=True).where("n_removed = 0 OR n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rest = cut.withColumn("text", text).select(aside.columns).withColumnsRenamed(own_names)
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +54,19 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encode_documents(docs, vocabulary).drop("text").withColumn("n_tokens", F.size("token_ids"))
 
 
+def whole(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage with all columns of the documents handed on, whatever their names."""
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside, own_names = set_aside(docs)
+        return stage(spark, aside, sf_dir).withColumnsRenamed(own_names)
+    return run_stage
+
+
 STAGES = [
-    ("quality", keep_good),
-    ("near_copies", keep_one_of_each),
+    ("quality", whole(keep_good)),
+    ("near_copies", whole(keep_one_of_each)),
     ("repeated_spans", cut_repeats),
-    ("decontamination", keep_uncontaminated),
+    ("decontamination", whole(keep_uncontaminated)),
     ("tokens", encode),
 ]
 
