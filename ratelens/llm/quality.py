@@ -1,8 +1,9 @@
 """Quality classification by nearest neighbours among labelled texts.
 
-A text is described by how often short patterns of character classes occur in it, and by how much it repeats
-itself. A singular value decomposition of labelled texts turns that into a short latent vector. Every text is
-compared with all labelled vectors, block by block, and its nearest ones vote with their labels, weighted by cosine.
+A text is described by its words, by how often short patterns of character classes occur in it, and by how much it
+repeats itself. A singular value decomposition of labelled texts turns that into a short latent vector, in which texts
+on the same matter are close. Every text is compared with all labelled vectors, block by block, and its nearest ones vote
+with their labels, weighted by cosine; of equally near ones, any may vote.
 """
 
 from __future__ import annotations
@@ -34,12 +35,14 @@ _CLASSES[128:] = 1
 _CLASSES[:32] = np.where(np.arange(32) == 10, 10, 0)
 _KINDS, _CLASSES = np.unique(_CLASSES, return_inverse=True)
 _N = len(_KINDS)
+#: Words are counted in this many classes by hash, with this weight beside each kind of pattern.
+_WORDS, _WEIGHT = 1024, 0.7
 #: Shares of repeated words and lines count in this many steps each.
 _STEPS = 10
 
 
 def describe(texts: pa.Array) -> np.ndarray:
-    """A row of length 1 for each text: damped counts of class pairs and of pairs one apart, and repetition. Zeros without words."""
+    """A row of length 1 for each text: damped counts of class pairs, of pairs one apart and of words, and repetition. Zeros without words."""
     data, offsets = text_bytes(texts)
     classes = _CLASSES[data]
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
@@ -53,6 +56,8 @@ def describe(texts: pa.Array) -> np.ndarray:
     words = split_words(texts)
     hashes, owners = word_hashes(words), words.owners()
     n = np.maximum(words.counts, 1)
+    counts = np.bincount(owners * _WORDS + (hashes % np.uint64(_WORDS)).astype(np.int64), minlength=len(texts) * _WORDS)
+    parts.append(_WEIGHT * np.sqrt(counts.reshape(len(texts), -1) / n[:, None]))
     beside = np.bincount(owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])], minlength=len(texts)) / n
     order = np.lexsort((hashes, owners))
     again = (hashes[order][1:] == hashes[order][:-1]) & (owners[order][1:] == owners[order][:-1])
@@ -81,18 +86,11 @@ class QualityModel:
         return _unit((rows - self.centre) @ self.axes)
 
 
-def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
-    """Latent axes and vectors of texts labelled 0 or 1; with no texts every score is a half."""
+def fit(rows: np.ndarray, labels: np.ndarray) -> QualityModel:
+    """Latent axes and vectors of described texts labelled 0 or 1; with no texts every score is a half."""
     share = (labels.sum() + 1) / (len(labels) + 2)
-    rows, n = np.zeros((len(texts), describe(pa.array([""])).shape[1]), dtype=np.float32), 0
-    kept = np.zeros(len(texts), dtype=bool)
-    for k in range(0, len(texts), 200):
-        block = describe(texts[k:k + 200])
-        kept[k:k + 200] = block.any(axis=1)
-        block = block[kept[k:k + 200]]
-        rows[n:n + len(block)] = block
-        n += len(block)
-    rows = rows[:n]
+    kept = rows.any(axis=1)
+    rows, n = rows[kept], int(kept.sum())
     centre = rows.mean(axis=0) if n else rows.sum(axis=0)
     rows -= centre
     # Subspace iteration finds the largest singular vectors without a matrix of all pairs of features.
@@ -117,10 +115,22 @@ def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:
     return np.where(rows.any(axis=1), vote, model.share)
 
 
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, chunk_bytes=1 << 20):
+        rows = describe(batch.column("text")).astype(np.float16)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([row.tobytes() for row in rows], pa.binary()), batch.column("label")],
+                                         ["doc_id", "features", "label"])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, folds: int = 5, fold: int = 0) -> QualityModel:
-    """Learn ``labels.quality`` from at most ``sample`` documents outside the held-out fold."""
-    rows = labelled_sample(docs, labels, "quality", sample, folds, fold).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
-    return fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
+    """Learn ``labels.quality`` from at most ``sample`` documents outside the held-out fold.
+
+    Texts are described where they are. Of each only some 8 KB of features come to the driver, however long it is.
+    """
+    chosen = labelled_sample(docs, labels, "quality", sample, folds, fold).select(F.col("doc_id").cast("long"), "text", "label")
+    rows = chosen.mapInArrow(_describe, "doc_id long, features binary, label int").toArrow().sort_by("doc_id")
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype=np.float16)
+    return fit(features.reshape(rows.num_rows, describe(pa.array([""])).shape[1]).astype(np.float32), rows["label"].to_numpy())
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -1,7 +1,9 @@
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ratelens.llm import quality
 from ratelens.llm.quality import document_quality, learn_quality, score_documents
 
 DOCS, LABELS = "text string, doc_id long, quality_score int", "doc_id long, quality int, text string"
@@ -15,6 +17,11 @@ def test_held_out_labels_are_predicted(spark):
     assert len(right) == 2 and all(share > 0.97 for _, share in right)
 
 
+def test_texts_of_one_shape_differ_by_their_words():
+    one, same, other = quality.describe(pa.array(["the mill by the old lake", "by the old lake the mill", "her cat on her new sofa"]))
+    assert one @ same > 0.95 > one @ other + 0.05
+
+
 def test_odd_texts_have_a_score(spark):
     good, bad = "the mill by the lake was old and dry", "BUY!!! NOW!!! $$$ BUY!!! NOW!!! $$$ BUY!!!"
     docs = spark.createDataFrame([(f"{(good, bad)[i % 2]} {i}", i, 0) for i in range(60)], DOCS)
