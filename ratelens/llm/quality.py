@@ -36,7 +36,7 @@ _CLASSES[:32] = np.where(np.arange(32) == 10, 10, 0)
 _KINDS, _CLASSES = np.unique(_CLASSES, return_inverse=True)
 _N = len(_KINDS)
 #: Words are counted in this many classes by hash, with this weight beside each kind of pattern.
-_WORDS, _WEIGHT = 1024, 0.7
+_WORDS, _WEIGHT = 1024, 0.4
 #: Shares of repeated words and lines count in this many steps each.
 _STEPS = 10
 

@@ -19,7 +19,7 @@ def test_held_out_labels_are_predicted(spark):
 
 def test_texts_of_one_shape_differ_by_their_words():
     one, same, other = quality.describe(pa.array(["the mill by the old lake", "by the old lake the mill", "her cat on her new sofa"]))
-    assert one @ same > 0.95 > one @ other + 0.05
+    assert one @ same > 0.99 and one @ other < 0.95
 
 
 def test_odd_texts_have_a_score(spark):
