@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.operators import centers, changes, curated, history
+from ratelens.operators import centers, changes, curated, drivers, history, planning
 from ratelens.plans import reports
 from ratelens.plans.cube import segment_cube
 from ratelens.sources.store import kept_folder, result_path, save_parquet
@@ -48,3 +50,20 @@ def lost_service_time(spark, tables_dir):
 
 def return_after_cancellation(spark, tables_dir):
     return centers.return_after_cancellation(curated_appointments(spark, tables_dir))
+
+
+def cancellation_drivers(spark, tables_dir):
+    return drivers.cancellation_drivers(curated_appointments(spark, tables_dir))
+
+
+def cancellation_reasons(spark, tables_dir):
+    return drivers.cancellation_reasons(read_table(spark, tables_dir, "status_changes"), read_table(spark, tables_dir, "appointments"))
+
+
+def risk_call_list(spark, tables_dir, as_of: dt.date = dt.date(2026, 5, 15)):
+    return drivers.risk_call_list(curated_appointments(spark, tables_dir), appointment_status_history(spark, tables_dir),
+                                  read_table(spark, tables_dir, "appointments"), as_of)
+
+
+def level_center_weeks(spark, tables_dir):
+    return planning.level_weeks(curated_appointments(spark, tables_dir), read_table(spark, tables_dir, "appointment_types"))

@@ -103,5 +103,14 @@ def report_export_files(spark, tables_dir):
     return sql_reports.report_export_files(spark, APPOINTMENTS_TABLE)
 
 
+def reconcile_export_files(spark, tables_dir):
+    """Compares the files with the central appointments; missing and differing ones go to a side table with both versions."""
+    parsed = write_ingest(spark, read_table(spark, tables_dir, "export_lines"), result_path(spark, tables_dir, "reconcile", "lines"))["curated"]
+    compared = save_parquet(exports.compare_with_central(parsed, read_table(spark, tables_dir, "appointments")),
+                            result_path(spark, tables_dir, "reconcile", "compared"))
+    save_parquet(compared.where("central IS NULL OR size(differs) > 0"), result_path(spark, tables_dir, "reconcile", "differing"))
+    return exports.reconcile_by_center(compared)
+
+
 def prepared_appointments(spark, tables_dir):
     return prepared.load_prepared(spark, table_path(tables_dir, "appointments"))

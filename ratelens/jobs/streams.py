@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from ratelens.sources.store import job_path, source_key
 from ratelens.sources.tables import read_table, table_path
-from ratelens.streaming import jobs
+from ratelens.streaming import board, jobs
 
 
 def _dir(spark, name, *sources):
@@ -39,3 +39,8 @@ def stream_daily_cancellations(spark, tables_dir):
 def incremental_segment_refresh(spark, tables_dir):
     src = table_path(tables_dir, "appointments")
     return jobs.segment_refresh(spark, src, _dir(spark, "segment_refresh", src))
+
+
+def live_center_board(spark, tables_dir):
+    sources = [table_path(tables_dir, name) for name in ("appointments", "status_changes")]
+    return board.center_board(spark, *sources, _dir(spark, "center_board", *sources))

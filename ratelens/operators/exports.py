@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelens.functions.columns import nan_to_null, normalized_text
 from ratelens.functions.csv_line import (BOM, INTEGER, ISO_DATE, LINE_PATTERN, NUMBER, is_header, parse_lines,
                                         strip_cr)
 from ratelens.operators.quality import latest_versions
@@ -153,3 +154,56 @@ def merge_export_rows(appointments: DataFrame, parsed: DataFrame) -> DataFrame:
         cols.append(F.when(has_export, F.col(f"x.e.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
     cols += [F.col("b.vehicle_id").alias("vehicle_id"), has_export.alias("from_export")]
     return j.select(*cols)
+
+
+# Reference SQL (DuckDB) for the comparison of export files with the central appointments.
+RECONCILE_SQL = f"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY file_name DESC, line_no DESC) AS rn FROM ({INGEST_SQL})) WHERE rn = 1),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY exported_at DESC) AS rn FROM appointments) WHERE rn = 1),
+d AS (SELECT f.service_center, a.appointment_id IS NULL AS missing,
+             nullif(lower(trim(f.service_center)), '') IS DISTINCT FROM nullif(lower(trim(a.service_center)), '') AS center,
+             nullif(lower(trim(f.appointment_type)), '') IS DISTINCT FROM nullif(lower(trim(a.appointment_type)), '') AS type,
+             nullif(lower(trim(f.channel)), '') IS DISTINCT FROM nullif(lower(trim(a.channel)), '') AS channel,
+             f.scheduled_date IS DISTINCT FROM a.scheduled_date AS date,
+             f.technician_utilization_pct IS DISTINCT FROM CASE WHEN isnan(a.technician_utilization_pct) THEN NULL ELSE a.technician_utilization_pct END AS util,
+             CASE WHEN lower(trim(f.outcome_status)) = 'canceled' THEN 'cancelled' ELSE nullif(lower(trim(f.outcome_status)), '') END IS DISTINCT FROM
+             CASE WHEN lower(trim(a.outcome_status)) = 'canceled' THEN 'cancelled' ELSE nullif(lower(trim(a.outcome_status)), '') END AS status
+      FROM f LEFT JOIN a ON a.appointment_id = f.appointment_id)
+SELECT service_center, count(*) AS in_files, count_if(missing)::BIGINT AS missing,
+       count_if(NOT missing AND (center OR type OR channel OR date OR util OR status))::BIGINT AS differing,
+       count_if(NOT missing AND center)::BIGINT AS center_differs, count_if(NOT missing AND type)::BIGINT AS type_differs,
+       count_if(NOT missing AND channel)::BIGINT AS channel_differs, count_if(NOT missing AND date)::BIGINT AS date_differs,
+       count_if(NOT missing AND util)::BIGINT AS utilization_differs, count_if(NOT missing AND status)::BIGINT AS status_differs
+FROM d GROUP BY ALL
+"""
+
+#: What is compared, by the name of its count.
+_COMPARED = {"center": "service_center", "type": "appointment_type", "channel": "channel", "date": "scheduled_date",
+             "utilization": "technician_utilization_pct", "status": "outcome_status"}
+
+
+def _comparable(c: Column, name: str) -> Column:
+    """A value as it is compared: texts without case and outer spaces, and one null for all that is missing."""
+    if name == "scheduled_date":
+        return c
+    if name == "technician_utilization_pct":
+        return nan_to_null(c)
+    text = F.nullif(normalized_text(c), F.lit(""))
+    return F.when(text == "canceled", "cancelled").otherwise(text) if name == "outcome_status" else text
+
+
+def compare_with_central(parsed: DataFrame, appointments: DataFrame) -> DataFrame:
+    """The last file row of each appointment beside its latest central row: ``file``, ``central`` (null if missing) and what differs."""
+    newest = parsed.groupBy("appointment_id").agg(F.max_by(F.struct(*EXPORT_COLUMNS[1:]), F.struct("file_name", "line_no")).alias("file"))
+    latest = latest_versions(appointments.select("exported_at", *EXPORT_COLUMNS), versions_col=None)
+    central = latest.select("appointment_id", F.struct(*EXPORT_COLUMNS[1:]).alias("central"))
+    differs = [F.when(F.col("central").isNotNull() & ~_comparable(F.col(f"file.{c}"), c).eqNullSafe(_comparable(F.col(f"central.{c}"), c)), name)
+               for name, c in _COMPARED.items()]
+    return newest.join(central, "appointment_id", "left").withColumn("differs", F.array_compact(F.array(*differs)))
+
+
+def reconcile_by_center(compared: DataFrame) -> DataFrame:
+    """Per center as the files name it: appointments in the files, those missing centrally, and those that differ, by column."""
+    counts = {"in_files": F.count("*"), "missing": F.count_if(F.col("central").isNull()), "differing": F.count_if(F.size("differs") > 0)}
+    counts |= {f"{name}_differs": F.count_if(F.array_contains("differs", name)) for name in _COMPARED}
+    return compared.groupBy(F.col("file.service_center").alias("service_center")).agg(*(c.alias(name) for name, c in counts.items()))

@@ -44,7 +44,7 @@ GROUP BY 1
 CENTER_DAY_UTILIZATION_SQL = f"""
 SELECT center_id, scheduled_date, COUNT(*) AS n, COUNT({U}) AS measured, AVG({U}) AS avg_utilization_pct,
        MIN({U}) AS min_utilization_pct, MAX({U}) AS max_utilization_pct,
-       CAST(count_if({U} > 80) AS BIGINT) AS n_above_80
+       COUNT(*) FILTER (WHERE {U} > 80) AS n_above_80
 FROM appointments WHERE center_id IS NOT NULL GROUP BY 1, 2
 """
 

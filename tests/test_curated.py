@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from frames import _close, data_dir
 from ratelens.jobs import curated as jobs
 from ratelens.jobs import exports, reports as report_jobs
-from ratelens.operators import centers, history, models
+from ratelens.operators import centers, history, models, planning
 from ratelens.operators.curated import curate
 from ratelens.plans import reports
 from ratelens.plans.cube import segment_cube
@@ -119,6 +119,37 @@ def test_scorecards_equal_the_single_reports(spark, scale):
         assert all(_close(value, expected.get(name)) for name, value in cards[center].items() if name != "service_center")
 
 
+def check_plan(rows, appointments):
+    """A plan keeps each appointment in its week, no day above its limit, and moves nothing that fits where it is."""
+    assert sorted(r[0] for r in rows) == sorted(appointments)
+    weeks, load, planned = defaultdict(list), defaultdict(int), defaultdict(int)
+    for _, center, day, minutes, plan in rows:
+        monday = day - dt.timedelta(days=day.weekday())
+        assert monday <= plan < monday + dt.timedelta(days=7)
+        weeks[center, monday].append(minutes)
+        load[center, day] += minutes
+        planned[center, plan] += minutes
+    limit = lambda center, day: sum(weeks[center, day - dt.timedelta(days=day.weekday())]) + 7 * max(weeks[center, day - dt.timedelta(days=day.weekday())])
+    assert all(7 * minutes <= limit(*key) for key, minutes in planned.items())
+    moved = [r for r in rows if r[2] != r[4]]
+    assert all(7 * load[r[1], r[2]] > limit(r[1], r[2]) and 7 * (planned[r[1], r[2]] + r[3]) > limit(r[1], r[2]) for r in moved)
+    return len(moved)
+
+
+def test_weeks_are_levelled_with_no_needless_moves(spark, catalogues):
+    folder = data_dir("sf0.01")
+    used = jobs.curated_appointments(spark, folder).where("service_center IS NOT NULL AND appointment_type IS NOT NULL AND NOT status <=> 'Cancelled'")
+    check_plan([tuple(r) for r in jobs.level_center_weeks(spark, folder).collect()], [r[0] for r in used.select("appointment_id").collect()])
+    types = spark.createDataFrame([(f"T{k}", f"T{k}", "Repair", k, True) for k in (0, 15, 45, 50, 240)], APPOINTMENT_TYPES)
+    rng = np.random.default_rng(8)
+    rows = [(i, f"C{i % 3}", f"T{rng.choice([15, 45, 50, 240])}", at(min(int(rng.geometric(0.4)), 20)).date(), "Completed") for i in range(3000)]
+    rows += [(9000, "C1", "T0", DAY.date(), None), (9001, "C1", "T15", DAY.date(), "Cancelled"), (9002, None, "T15", DAY.date(), None)]
+    table = spark.createDataFrame(rows, "appointment_id long, service_center string, appointment_type string, scheduled_date date, status string")
+    for parts in (1, 8):
+        assert check_plan([tuple(r) for r in planning.level_weeks(table, types, parts).collect()], range(3000)) > 300
+    assert planning.level_weeks(table.limit(0), types).count() == 0
+
+
 def test_backtest_measures_rank_and_size_of_risk(spark):
     folder = data_dir("sf0.01")
     rows, types = read_table(spark, folder, "appointments"), read_table(spark, folder, "appointment_types")

@@ -14,7 +14,7 @@ from frames import _norm, data_dir
 from ratelens.operators import changes, exports
 from ratelens.plans.cube import segment_cube
 from ratelens.sources.tables import read_table
-from ratelens.streaming import jobs
+from ratelens.streaming import board, jobs
 
 
 def land(df, folder, parts, seed=7, order_by=None):
@@ -107,3 +107,19 @@ def test_daily_cancellations_count_changes_in_any_order_of_arrival(spark, scratc
     want = (c.groupBy(utc_date("changed_at").alias("change_date"))
             .agg(F.count_if(~late).alias("cancellations"), F.count_if(late).alias("late_dropped")))
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_center_board_is_corrected_as_rows_arrive(spark, scratch):
+    appts, feed = (read_table(spark, data_dir("odd"), name) for name in ("appointments", "status_changes"))
+    whole = board.center_board(spark, *(os.path.join(data_dir("odd"), f"{name}.parquet") for name in ("appointments", "status_changes")), f"{scratch}/whole")
+    for name, table, seed in (("a", appts, 1), ("c", feed, 2)):
+        for k, path in enumerate(land(table, os.path.join(scratch, name), 3, seed=seed)):
+            os.makedirs(os.path.join(scratch, f"{name}-in"), exist_ok=True)
+            os.rename(path, os.path.join(scratch, f"{name}-{k}.parquet"))
+    sources = [os.path.join(scratch, f"{name}-in") for name in "ac"]
+    seen = []
+    for arriving in (["c-0", "c-1", "a-2"], ["a-0"], [], ["a-1", "c-2"]):
+        for name in arriving:
+            os.rename(f"{scratch}/{name}.parquet", f"{scratch}/{name[0]}-in/{name}.parquet")
+        seen.append(board.center_board(spark, *sources, f"{scratch}/board", max_files=1))
+    assert rows(seen[-1]) == rows(whole) and rows(seen[1]) == rows(seen[2]) != rows(seen[0])
