@@ -73,7 +73,6 @@ def status_upsert(spark: SparkSession, appointments: DataFrame, source: str, out
     replayed after a crash, even halfway through its partitions, leaves the same table.
     """
     table, staged, orphans = f"{out_dir}/current_status", f"{out_dir}/staged", f"{out_dir}/orphans"
-    ids = appointments.select("appointment_id").distinct()
     bucket = F.pmod(F.xxhash64("appointment_id"), F.lit(buckets)).cast("int")
 
     def write(df: DataFrame, replaced: str) -> None:
@@ -87,9 +86,10 @@ def status_upsert(spark: SparkSession, appointments: DataFrame, source: str, out
         return spark.read.parquet(table)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_partition(changes.orphan_changes(df, ids), orphans, batch_id)
         touched = [r["b"] for r in df.select(bucket.alias("b")).distinct().collect()]
-        merged = changes.merge_status(current().where(F.col("bucket").isin(touched)), df)
+        known = current().where(F.col("bucket").isin(touched))
+        _write_partition(changes.orphan_changes(df, known), orphans, batch_id)
+        merged = changes.merge_status(known, df)
         # The table can't be read while its partitions are replaced, so the merged rows are set down first.
         merged.write.mode("overwrite").parquet(version_dir(staged, batch_id))
         write(spark.read.schema(merged.schema).parquet(version_dir(staged, batch_id)), "dynamic")
