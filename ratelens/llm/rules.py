@@ -94,7 +94,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """The measurements of each document and ``failed``, with the bit set of every rule that it fails."""
+    """The measurements of each document and ``failed``, with the bit set of every rule that it fails.
+
+    Store the ledger before filtering it: Spark moves a filter below the measuring, which is then done many times over.
+    """
     bits = [F.when(F.expr(rule.fails), F.lit(1 << rule.bit)).otherwise(F.lit(0)) for rule in RULES]
     return measure(docs).withColumn("failed", reduce(Column.bitwiseOR, bits).cast("long"))
 
