@@ -21,8 +21,8 @@ from ratelens.llm.words import ALPHANUMERIC, chunks, gram_hashes, hash_slices, s
 
 BUCKETS = 1 << 16
 GRAM_SIZES = (3, 4, 5)
-#: Most labelled documents to learn from; their texts pass through the driver.
-SAMPLE = 6000
+#: Most labelled documents to learn from, and most bytes of each that come to the driver.
+SAMPLE, EXCERPT = 6000, 32 << 10
 THRESHOLD = 0.3
 #: Passages that an epoch of training learns from.
 PER_EPOCH, BATCH = 16000, 64
@@ -188,9 +188,33 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return np.where(rows[:, 2] > 0, _sigmoid(rows @ model.weights), model.share)
 
 
+def excerpt(text: str, most: int = EXCERPT) -> str:
+    """The text, or of one with over ``most`` bytes the words of as many whole passages as fit, drawn from all over it.
+
+    A passage that takes an eighth of the room alone, as encoded data does, is never drawn.
+    """
+    if len(text.encode()) <= most:
+        return text
+    words = split_words(pa.array([text]), ALPHANUMERIC, lower=True)
+    edges = np.append(np.arange(0, len(words.starts) - 1, PASSAGE), len(words.starts) - 1)
+    sizes = np.diff(words.starts[edges] + edges)
+    drawn = np.random.default_rng(3).permutation(np.flatnonzero(sizes <= most // 8))
+    drawn = np.sort(drawn[np.cumsum(sizes[drawn]) <= most])
+    return b" ".join(words.data[words.starts[w]:words.starts[w + 1]].tobytes()
+                     for p in drawn for w in range(edges[p], edges[p + 1])).decode()
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches):
+        texts = [excerpt(text or "") for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("label")],
+                                         ["doc_id", "text", "label"])
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, folds: int = 4, fold: int = 2) -> ToxicityModel:
-    """Train on ``labels.toxic`` of at most ``sample`` documents outside the held-out fold."""
-    rows = labelled_sample(docs, labels, "toxic", sample, folds, fold).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    """Train on ``labels.toxic`` of at most ``sample`` documents outside the held-out fold, and of long ones on an excerpt."""
+    chosen = labelled_sample(docs, labels, "toxic", sample, folds, fold).select(F.col("doc_id").cast("long"), "text", "label")
+    rows = chosen.mapInArrow(_excerpts, "doc_id long, text string, label int").toArrow().sort_by("doc_id")
     return train(rows["text"].combine_chunks(), rows["label"].to_numpy())
 
 

@@ -3,7 +3,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ratelens.llm.toxicity import document_toxicity, learn_toxicity, score_documents, score_texts
+from ratelens.llm.toxicity import PASSAGE, cut_passages, document_toxicity, excerpt, learn_toxicity, score_documents, score_texts
 
 DOCS, LABELS = "doc_id long, text string, score int", "doc_id long, toxic int, text string"
 
@@ -31,3 +31,17 @@ def test_misspelt_insults_share_n_grams_and_odd_texts_have_a_score(spark):
     assert score_documents(odd, model).count() == 4
     untaught = learn_toxicity(docs, labels.limit(0))
     assert score_documents(docs, untaught).agg(F.countDistinct("score")).first()[0] == 1
+
+
+def test_excerpts_of_long_texts_are_whole_passages_from_all_over():
+    words = [f"Wé{k}" for k in range(20_050)]
+    text = "; ".join(words[:10_000] + ["x" * 50_000] + words[10_000:])
+    short = excerpt(text)
+    assert len(short.encode()) <= 32 << 10
+    # Letters beyond ASCII keep their case.
+    numbers = [int(word[2:]) for word in short.replace("w", "W").split()]
+    assert numbers == sorted(numbers) and numbers[0] < 3000 and numbers[-1] > 17_000
+    whole, part = (cut_passages(pa.array([t])) for t in (text, short))
+    sets = lambda p: {tuple(sorted(p.data[p.starts[w]:p.starts[w + 1]].tobytes() for w in p.words[a:b])) for a, b in zip(p.first, p.first[1:])}
+    assert sets(part) <= sets(whole) and len(part.text) > 2000 // PASSAGE
+    assert excerpt("You see.") == "You see." and excerpt("- " * 50_000) == "" and excerpt("x" * 50_000) == ""
