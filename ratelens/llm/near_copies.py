@@ -25,8 +25,10 @@ WORDS = 5
 SIMILAR = 75
 #: Hundredths of all n-grams whose documents are counted; a document's rarest ones are sought among them.
 COUNTED = 40
-#: n-grams in a cluster that one task compares; a larger cluster is dealt out over pairs of blocks of this size.
+#: n-grams in a cluster that one task compares; a larger cluster is cut into blocks of this size.
 CLUSTER_GRAMS = 4_000_000
+#: Blocks of a cluster whose largest groups are compared in one task.
+HEADS = 10_000
 #: Bits of a hash by which n-grams are counted. If two n-grams share them, that can only add to what is compared.
 BITS = 48
 
@@ -218,28 +220,63 @@ def _link_cluster(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": ids.take(pa.array(group_alike(grams, first)))})
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def _compare(docs: DataFrame, dealt: DataFrame, *task: str) -> DataFrame:
+    """Links ``a``, ``b`` within each task that documents are dealt to."""
+    return docs.join(dealt.select("doc_id", *task), "doc_id").groupBy(*task).applyInArrow(_link_cluster, "a long, b long")
+
+
+def _group_clusters(docs: DataFrame, clusters: DataFrame, cluster_grams: int) -> DataFrame:
+    """``node`` and ``component`` of the documents that have a link. ``clusters`` has doc_id, cluster and the number ``n`` of n-grams.
+
+    A cluster that is too large for a task is cut into blocks. Copies of one text then form a group in every block, and one
+    document of each such group joins them. Only documents that remain outside the cluster's largest group are compared
+    with all other blocks, so many copies of one text aren't compared pair by pair.
+    """
+    count = lambda grams: F.ceil(F.sum(grams) / cluster_grams).cast("int")
+    deal = lambda parts: F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    sizes = clusters.groupBy("cluster").agg(count("n").alias("blocks"))
+    dealt = clusters.join(sizes, "cluster").withColumn("block", deal(F.col("blocks")))
+    links = checkpoint(_compare(docs, dealt, "cluster", "block"))
+    large = checkpoint(dealt.where("blocks > 1").drop("blocks"))
+    if large.isEmpty():
+        return connected_components(links)
+
+    groups = large.join(links.withColumnRenamed("a", "doc_id"), "doc_id").groupBy("cluster", "block", "b").agg(F.count("*").alias("size"))
+    heads = (groups.groupBy("cluster", "block").agg(F.max(F.struct("size", "b"))["b"].alias("doc_id"))
+             .withColumn("part", F.floor(F.col("block") / HEADS)))
+    links = checkpoint(links.union(_compare(docs, heads, "cluster", "part")))
+    joined = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = large.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    largest = (placed.groupBy("cluster", "component").agg(F.count("*").alias("size"))
+               .groupBy("cluster").agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
+    placed = checkpoint(placed.join(largest, "cluster").select("doc_id", "cluster", "n", (F.col("component") != F.col("largest")).alias("outside")))
+
+    # Blocks of documents outside come first. Each is compared with itself and every other block, the others only with those.
+    parts = placed.groupBy("cluster").agg(count(F.when(F.col("outside"), F.col("n"))).alias("outer"),
+                                          count(F.when(~F.col("outside"), F.col("n"))).alias("inner")).where("outer > 0")
+    own = F.when(F.col("outside"), deal(F.col("outer"))).otherwise(F.col("outer") + deal(F.col("inner")))
+    last = F.col("outer") - 1 + F.when(F.col("outside"), F.col("inner")).otherwise(0)
+    pairs = placed.join(parts, "cluster").select("doc_id", "cluster", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    pairs = pairs.select("doc_id", "cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    return connected_components(links.union(_compare(docs, pairs, "cluster", "x", "y")))
+
+
+def near_copies(docs: DataFrame, cluster_grams: int = CLUSTER_GRAMS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the least id that links of alike sets lead to, the document's own included. A text without
     words has an empty set and no link. Documents with equal sets are handled as one. Ids should be unique; rows that
-    share one count as linked. A row without an id can't lead others to itself, but gets their component.
+    share one count as linked. A row without an id can't lead others to itself, but gets their component. One task
+    compares texts of about ``cluster_grams`` n-grams, or twice as many where a cluster has more.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     # A few numbers for each document, needed several times; the texts are too long to go through each time.
     sets = checkpoint(docs.mapInArrow(_describe, "doc_id long, n_shingles long, n_counted long, digest_a long, digest_b long"))
     digest = ["n_shingles", "digest_a", "digest_b"]
     firsts = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    clusters = connected_components(_candidate_links(docs, sets, firsts))
-    # Large clusters are cut into blocks, and every pair of blocks is compared in a task of its own.
-    sized = clusters.join(sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), clusters["node"] == F.col("doc_id"))
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / CLUSTER_GRAMS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = clusters.join(blocks, "component").select(
-        F.col("node").alias("doc_id"), "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("doc_id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    links = (docs.join(dealt, "doc_id").groupBy("component", "x", "y").applyInArrow(_link_cluster, "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
+    clusters = connected_components(_candidate_links(docs, sets, firsts)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    sizes = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    groups = _group_clusters(docs, clusters.join(sizes, "doc_id"), cluster_grams).withColumnRenamed("node", "first_id")
     # Texts without words have no first copy; equal sets share their first copy's component.
     found = firsts.join(groups, "first_id", "left").select(*digest, F.coalesce("component", "first_id").alias("component_id"))
     return sets.join(found, digest, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -2,7 +2,7 @@ import random
 import re
 
 from ratelens.llm import near_copies as module
-from ratelens.llm.near_copies import near_copies
+from ratelens.llm.near_copies import CLUSTER_GRAMS, near_copies
 
 SCHEMA = "doc_id long, text string, component int, n_shingles string"
 
@@ -37,12 +37,11 @@ def corpus():
     return [(k * 3 + 1, text) for k, text in enumerate(rows)]
 
 
-def test_groups_match_all_pairs_whole_and_in_blocks(spark, monkeypatch):
+def test_groups_match_all_pairs_whole_and_in_blocks(spark):
     rows = corpus()
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], SCHEMA)
-    for grams in (module.CLUSTER_GRAMS, 150):
-        monkeypatch.setattr(module, "CLUSTER_GRAMS", grams)
-        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(docs).collect()}
+    for grams in (CLUSTER_GRAMS, 150):
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(docs, grams).collect()}
         assert got == brute(rows)
 
 
@@ -51,3 +50,22 @@ def test_rows_without_id_and_empty_tables(spark):
     got = near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(str(r["component_id"]) for r in got) == ["4", "4", "4", "None"]
     assert near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_of_one_text_in_many_blocks_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(80)]
+    rows = [(k, " ".join(base[:k % 75] + [f"new{k}"] + base[k % 75 + 1:])) for k in range(300)]
+    # These share only half of the text, but some of them are copies of each other.
+    rows += [(1000 + k, " ".join(base[:45] + [f"own{k // 3}x{j}" for j in range(34)] + [f"end{k}"])) for k in range(12)]
+    draw.shuffle(rows)
+    sent, compare = [], module._compare
+
+    def counted(docs, dealt, *task):
+        sent.append(dealt.count())
+        return compare(docs, dealt, *task)
+
+    monkeypatch.setattr(module, "_compare", counted)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 1500).collect()}
+    assert got == brute(rows)
+    assert len(sent) == 3 and sum(sent) < 3 * len(rows)
