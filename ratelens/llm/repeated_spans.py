@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,16 +122,15 @@ def _emit_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "start", "anchor", "piece"])
 
 
-def _different(table: pa.Table, earliest: str, latest: str) -> pa.Table:
-    """Each different piece once, with the earliest and the latest document that has it."""
-    found = table.group_by(["anchor", "piece"]).aggregate([(earliest, "min"), (latest, "max")])
-    return found.rename_columns(["anchor", "piece", "earliest", "latest"]).combine_chunks()
-
-
 def _emit_different_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces that are equal within a batch are sent once, so many copies of a text weigh little more than one."""
+    """Each different piece of a batch once, so many copies of a text weigh little more than one.
+
+    With it come the earliest document that has it, and whether ``several`` have it.
+    """
     for batch in _emit_pieces(batches):
-        yield from _different(pa.Table.from_batches([batch]), "doc_id", "doc_id").to_batches()
+        found = pa.Table.from_batches([batch]).group_by(["anchor", "piece"]).aggregate([("doc_id", "min"), ("doc_id", "max")])
+        several = pc.greater(found["doc_id_max"], found["doc_id_min"])
+        yield from pa.table({"anchor": found["anchor"], "piece": found["piece"], "earliest": found["doc_id_min"], "several": several}).to_batches()
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
@@ -138,8 +138,10 @@ def _search_shard(table: pa.Table) -> pa.Table:
 
     Spans of crowded anchors repeat each other's words, so a shard can have more text than planned. It is then indexed in parts.
     """
-    table = _different(table, "earliest", "latest")
-    part = table["anchor"].to_numpy() % (table["piece"].nbytes // SHARD_BYTES + 1)
+    found = table.group_by(["part", "piece"]).aggregate([("earliest", "min"), ("earliest", "max"), ("several", "any")]).combine_chunks()
+    several = pc.or_kleene(found["several_any"], pc.greater(found["earliest_max"], found["earliest_min"])).fill_null(False)
+    table = pa.table({"piece": found["piece"], "earliest": found["earliest_min"], "several": several})
+    part = found["part"].to_numpy() % (table["piece"].nbytes // SHARD_BYTES + 1)
     return pa.concat_tables([_search_part(table.filter(pa.array(part == k))) for k in np.unique(part)])
 
 
@@ -156,9 +158,9 @@ def _search_part(table: pa.Table) -> pa.Table:
     spans = lengths - SPAN + 1
     edges = np.concatenate([[0], np.cumsum(spans)])
     repeated = np.add.reduceat(least < np.repeat(earliest, spans), edges[:-1]) > 0
-    kept = pa.array(np.flatnonzero(repeated | (table["latest"].fill_null(_NEVER).to_numpy() > earliest)))
+    kept = pa.array(np.flatnonzero(repeated | table["several"].to_numpy()))
     firsts = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(least))
-    return pa.table({"anchor": table["anchor"].take(kept), "piece": table["piece"].take(kept), "firsts": firsts.take(kept)})
+    return pa.table({"piece": table["piece"].take(kept), "firsts": firsts.take(kept)})
 
 
 def _with_anchors(docs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -175,13 +177,16 @@ def _repeats(docs: DataFrame, packed: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: the places (in words) of all spans that an earlier document has. ``packed`` has the same rows with packed texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     asked = _with_anchors(docs, packed)
-    pieces = asked.mapInArrow(_emit_pieces, "doc_id long, start long, anchor long, piece string")
-    different = asked.mapInArrow(_emit_different_pieces, "anchor long, piece string, earliest long, latest long")
+    # A piece's words determine its anchor, so two hashes of them identify it.
+    digests = [F.xxhash64("piece").alias("digest"), F.hash("piece").alias("digest2")]
+    pieces = asked.mapInArrow(_emit_pieces, "doc_id long, start long, anchor long, piece string").select("doc_id", "start", *digests)
+    # Equal spans have equal anchors, so they meet in one shard, and in one of its parts.
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
-    found = (different.groupBy(shard).applyInArrow(_search_shard, "anchor long, piece string, firsts array<long>")
-             .select("anchor", F.xxhash64("piece").alias("digest"), "firsts"))
+    part = F.shiftrightunsigned(F.xxhash64("anchor"), 48).cast("int").alias("part")
+    different = asked.mapInArrow(_emit_different_pieces, "anchor long, piece string, earliest long, several boolean").select(shard, part, "piece", "earliest", "several")
+    found = different.groupBy("shard").applyInArrow(_search_shard, "piece string, firsts array<long>").select(*digests, "firsts")
     places = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), lambda x: x.isNotNull())
-    return (pieces.select("doc_id", "start", "anchor", F.xxhash64("piece").alias("digest")).join(found, ["anchor", "digest"]).select("doc_id", places.alias("spans")).where(F.size("spans") > 0)
+    return (pieces.join(found, ["digest", "digest2"]).select("doc_id", places.alias("spans")).where(F.size("spans") > 0)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 

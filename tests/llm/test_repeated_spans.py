@@ -55,7 +55,7 @@ def test_documents_around_one_passage_are_not_indexed_together(spark, scratch, m
     rows += [(8000 + k, " ".join([*rows[k][1].split()[5:], *own()])) for k in range(50)]
 
     def search_and_note(table):
-        largest = max(table.group_by("anchor").aggregate([("piece", "count_distinct")])["piece_count_distinct"].to_pylist())
+        largest = max(table.group_by("part").aggregate([("piece", "count_distinct")])["piece_count_distinct"].to_pylist())
         with open(f"{scratch}/{uuid.uuid4()}", "w") as f:
             f.write(str(largest))
         return search(table)
@@ -69,12 +69,12 @@ def test_documents_around_one_passage_are_not_indexed_together(spark, scratch, m
 
 def test_a_shard_with_much_text_finds_the_same_in_parts(monkeypatch):
     draw = random.Random(6)
-    pieces = [(k % 7, " ".join(draw.choice("ab") for _ in range(draw.randrange(13, 16))), k, k) for k in range(600)]
-    table = pa.table(dict(zip(["anchor", "piece", "earliest", "latest"], map(list, zip(*pieces)))))
-    spans = lambda found: {(r["anchor"], r["piece"]) for r in found.to_pylist()}
-    by_anchor = set().union(*(spans(repeated_spans._search_shard(table.filter(pa.array([p[0] == k for p in pieces])))) for k in range(7)))
+    pieces = [(k % 7, " ".join(draw.choice("ab") for _ in range(draw.randrange(13, 16))), k, k % 50 == 0) for k in range(600)]
+    table = pa.table(dict(zip(["part", "piece", "earliest", "several"], map(list, zip(*pieces)))))
+    spans = lambda *found: sorted((r["piece"], r["firsts"]) for part in found for r in part.to_pylist())
+    by_part = spans(*(repeated_spans._search_shard(table.filter(pa.array([p[0] == k for p in pieces]))) for k in range(7)))
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", table["piece"].nbytes // 6)
-    assert spans(repeated_spans._search_shard(table)) == by_anchor != set()
+    assert spans(repeated_spans._search_shard(table)) == by_part != []
 
 
 def test_rows_without_id_repeated_rows_and_empty_tables(spark):
