@@ -1,10 +1,12 @@
 """Finds all pairs of documents whose sets of word n-grams are alike, and the groups that they form.
 
-Two alike sets must share one of their rarest n-grams, so documents that share none there are never compared. What
-remains falls into small clusters. In each, the n-gram sets are stored in a prefix tree, common n-grams first, and
-every set walks the tree once: overlaps with a stretch that many sets share are counted once, and a branch is left as
-soon as the n-grams that remain can't make up the overlap that is needed. N-grams of one set alone come last and never
-count, so pages that share a template but not enough else are told apart where the template ends.
+Two alike sets must share one of their rarest n-grams, so documents that share none there are never compared. Those
+that share one form a cluster. A document can be in several, which stay apart, so that texts put together from the same
+few lines don't chain up into one cluster that outgrows the table. In each, the n-gram sets are
+stored in a prefix tree, common n-grams first, and every set walks the tree once: overlaps with a stretch that many sets
+share are counted once, and a branch is left as soon as the n-grams that remain can't make up the overlap that is needed.
+N-grams of one set alone come last and never count, so pages that share a template but not enough else are told apart
+where the template ends.
 """
 
 from __future__ import annotations
@@ -88,8 +90,10 @@ def _emit_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("doc_id").take(pa.array(owner)), pa.array((grams[kept] >> np.uint64(64 - BITS)).astype(np.int64))], ["doc_id", "gram"])
 
 
-def _candidate_links(docs: DataFrame, sets: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Links from each first copy to another that shares one of its rarest n-grams, enough to join all that do.
+def _clusters(docs: DataFrame, sets: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cluster`` of first copies. Any two that share one of their rarest n-grams have a cluster in common.
+
+    A cluster is named after a document: the least one that has the n-gram among its rarest.
 
     The common order is: counted n-grams by number of documents, then by hash, then all others by hash.
     """
@@ -105,8 +109,8 @@ def _candidate_links(docs: DataFrame, sets: DataFrame, firsts: DataFrame) -> Dat
     prefixes = (found.join(sets.withColumn("prefix", F.expr(f"n_shingles - (n_shingles * {SIMILAR} + 99) div 100 + 1")), "doc_id")
                 .join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                 .select("doc_id", F.explode(rare).alias("g")).select("doc_id", "g.gram"))
-    least = prefixes.groupBy("gram").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    return prefixes.join(least, "gram").select(F.col("doc_id").alias("a"), "b").distinct()
+    least = prefixes.groupBy("gram").agg(F.min("doc_id").alias("cluster"), F.max("doc_id").alias("last")).where("cluster < last")
+    return prefixes.join(least, "gram").select("doc_id", "cluster").distinct()
 
 
 class Node:
@@ -274,7 +278,7 @@ def near_copies(docs: DataFrame, cluster_grams: int = CLUSTER_GRAMS) -> DataFram
     sets = checkpoint(docs.mapInArrow(_describe, "doc_id long, n_shingles long, n_counted long, digest_a long, digest_b long"))
     digest = ["n_shingles", "digest_a", "digest_b"]
     firsts = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    clusters = connected_components(_candidate_links(docs, sets, firsts)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = checkpoint(_clusters(docs, sets, firsts))
     sizes = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     groups = _group_clusters(docs, clusters.join(sizes, "doc_id"), cluster_grams).withColumnRenamed("node", "first_id")
     # Texts without words have no first copy; equal sets share their first copy's component.

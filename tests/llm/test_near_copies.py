@@ -69,3 +69,18 @@ def test_copies_of_one_text_in_many_blocks_are_not_compared_pair_by_pair(spark,
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 1500).collect()}
     assert got == brute(rows)
     assert len(sent) == 3 and sum(sent) < 3 * len(rows)
+
+
+def test_texts_that_share_lines_in_a_chain_are_compared_with_their_neighbours_only(spark, monkeypatch):
+    lines = [" ".join(f"line{k}word{j}" for j in range(30)) for k in range(61)]
+    rows = [(k, f"{lines[k]} {lines[k + 1]}") for k in range(60)] + [(100, f"{lines[7]} {lines[8]} end")]
+    most, compare = [], module._compare
+
+    def measured(docs, dealt, *task):
+        most.extend(r["count"] for r in dealt.groupBy(*task).count().collect())
+        return compare(docs, dealt, *task)
+
+    monkeypatch.setattr(module, "_compare", measured)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
+    assert max(most) <= 4
