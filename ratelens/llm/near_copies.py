@@ -2,11 +2,11 @@
 
 Two alike sets must share one of their rarest n-grams, so documents that share none there are never compared. Those
 that share one form a cluster. A document can be in several, which stay apart, so that texts put together from the same
-few lines don't chain up into one cluster that outgrows the table. In each, the n-gram sets are
-stored in a prefix tree, common n-grams first, and every set walks the tree once: overlaps with a stretch that many sets
-share are counted once, and a branch is left as soon as the n-grams that remain can't make up the overlap that is needed.
-N-grams of one set alone come last and never count, so pages that share a template but not enough else are told apart
-where the template ends.
+few lines don't chain up into one cluster that outgrows the table. In a cluster of many sets n-grams are counted anew,
+and it is divided in the same way where that saves work. In what remains, the n-gram sets are stored in a prefix tree,
+common n-grams first, and every set walks the tree once: overlaps with a stretch that many sets share are counted once,
+and a branch is left as soon as the n-grams that remain can't make up the overlap that is needed. N-grams of one set
+alone come last and never count, so pages that share a template but not enough else are told apart where the template ends.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ CLUSTER_GRAMS = 4_000_000
 HEADS = 10_000
 #: Bits of a hash by which n-grams are counted. If two n-grams share them, that can only add to what is compared.
 BITS = 48
+#: Sets that are compared without an attempt to divide them further.
+FEW = 50
 
 
 def gram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +115,13 @@ def _clusters(docs: DataFrame, sets: DataFrame, firsts: DataFrame) -> DataFrame:
     return prefixes.join(least, "gram").select("doc_id", "cluster").distinct()
 
 
+def find_root(group: list[int], k: int) -> int:
+    """Where ``group`` leads from k in the end. Steps on the way are shortened."""
+    while group[k] != k:
+        group[k] = k = group[group[k]]
+    return k
+
+
 class Node:
     """A stretch of n-grams that all sets below share. ``owner`` is one of those sets; the others are in its group unless ``mixed``."""
 
@@ -134,9 +143,7 @@ class PrefixTree:
         self.held, self.shared = np.zeros(n_ranks, dtype=bool), shared
 
     def find(self, k: int) -> int:
-        while self.group[k] != k:
-            self.group[k] = k = self.group[self.group[k]]
-        return k
+        return find_root(self.group, k)
 
     def _settled(self, node: Node, own: int) -> bool:
         """Whether all sets below are in the group of set ``own`` already."""
@@ -197,23 +204,59 @@ class PrefixTree:
             node, at = child, at + n
 
 
+def _rank(sets: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sets with each n-gram replaced by its rank, the commonest first, in order; and how many sets have each."""
+    first = np.cumsum([0, *map(len, sets)])
+    _, rank, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(-count, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    rank = place[rank]
+    return [np.sort(rank[a:b]) for a, b in zip(first[:-1], first[1:])], count[order]
+
+
+def _divide(ranked: list[np.ndarray], shared: int) -> list[np.ndarray]:
+    """Numbers of sets, such that any two that share one of their rarest n-grams are together somewhere."""
+    rare = [own[len(own) - prefix_length(len(own)):] for own in ranked]
+    owner, grams = np.repeat(np.arange(len(rare)), [len(own) for own in rare]), np.concatenate(rare)
+    owner, grams = owner[grams < shared], grams[grams < shared]
+    order = np.argsort(grams, kind="stable")
+    owner, grams = owner[order], grams[order]
+    least = owner[np.searchsorted(grams, grams)]
+    pairs = np.unique(least * len(ranked) + owner)
+    parts = np.split(pairs % len(ranked), np.flatnonzero(np.diff(pairs // len(ranked))) + 1)
+    return [part for part in parts if len(part) > 1]
+
+
 def group_alike(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each set ``grams[first[k]:first[k + 1]]`` the number of one set of its group of linked sets."""
-    _, rank, count = np.unique(grams, return_inverse=True, return_counts=True)
-    rank = np.argsort(np.argsort(-count, kind="stable"))[rank]
     distinct, sets, same = {}, [], []
     for a, b in zip(first[:-1], first[1:]):
-        own = np.sort(rank[a:b])
-        same.append(distinct.setdefault(own.tobytes(), len(sets)))
+        same.append(distinct.setdefault(grams[a:b].tobytes(), len(sets)))
         if same[-1] == len(sets):
-            sets.append(own)
-    tree = PrefixTree(sets, len(count), int((count > 1).sum()))
-    for k in range(len(sets)):
-        if len(sets[k]):
+            sets.append(grams[a:b])
+    group = list(range(len(sets)))
+    todo = [np.array([k for k, own in enumerate(sets) if len(own)], dtype=np.int64)]
+    while todo:
+        members = todo.pop()
+        if len(members) < 2:
+            continue
+        ranked, count = _rank([sets[k] for k in members])
+        shared = int((count > 1).sum())
+        if len(members) > FEW:
+            parts = _divide(ranked, shared)
+            # Worth it only if it leaves at most half of the pairs; copies of one text stay together.
+            if 2 * sum(len(part) ** 2 for part in parts) <= len(members) ** 2:
+                todo += [members[part] for part in parts]
+                continue
+        tree = PrefixTree(ranked, len(count), shared)
+        for k in range(len(ranked)):
             if k:
                 tree.join(k)
             tree.insert(k)
-    roots = np.array([tree.find(k) for k in same], dtype=np.int64)
+        for k, member in enumerate(members.tolist()):
+            group[find_root(group, member)] = find_root(group, int(members[tree.find(k)]))
+    roots = np.array([find_root(group, k) for k in same], dtype=np.int64)
     return np.unique(roots, return_index=True)[1][np.searchsorted(np.unique(roots), roots)]
 
 

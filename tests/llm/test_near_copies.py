@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from ratelens.llm import near_copies as module
 from ratelens.llm.near_copies import CLUSTER_GRAMS, near_copies
 
@@ -84,3 +86,16 @@ def test_texts_that_share_lines_in_a_chain_are_compared_with_their_neighbours_on
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == brute(rows)
     assert max(most) <= 4
+
+
+def test_sets_with_one_common_line_are_divided_before_they_are_compared(monkeypatch):
+    draw = np.random.default_rng(3)
+    line, sets = draw.integers(0, 1 << 63, 20, dtype=np.uint64), []
+    for k in range(200):
+        own = draw.integers(0, 1 << 63, 40, dtype=np.uint64)
+        sets += [np.sort(np.concatenate([line, own])), np.sort(np.concatenate([line, own[1:]]))]
+    trees, tree = [], module.PrefixTree
+    monkeypatch.setattr(module, "PrefixTree", lambda ranked, *rest: trees.append(len(ranked)) or tree(ranked, *rest))
+    got = module.group_alike(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    assert got.tolist() == [k - k % 2 for k in range(400)]
+    assert trees == [2] * 200
